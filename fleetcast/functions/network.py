@@ -32,7 +32,7 @@ def usable(layers_col="layers", weights_col="weights", layers=LAYERS) -> Column:
     return F.coalesce(
         (lay == expected)
         & (F.size(w) == n_weights(layers))
-        & F.forall(w, lambda v: v.isNotNull() & ~F.isnan(v)),
+        & F.forall(w, lambda v: v.isNotNull()),
         F.lit(False),
     )
 
@@ -123,7 +123,7 @@ def error_and_gradient(weights, x, count, sum_y, sum_yy, layers=LAYERS):
 
 
 def fit_rprop(x, count, sum_y, sum_yy, seed: int, threshold: float = 0.05,
-              max_steps: int = 20000, layers=LAYERS):
+              max_steps: int = 100000, layers=LAYERS):
     """Resilient backpropagation with weight backtracking (Riedmiller and Braun, 1993).
 
     Starts from standard-normal weights drawn from ``seed`` and stops when

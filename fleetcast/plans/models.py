@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import TILING
 from fleetcast.operators import curves, predict, prepare, regions
+from fleetcast.plans import tiles
 from fleetcast.session import new_run_dir
 from fleetcast.sources import models as store
 from fleetcast.sources.tables import read_table
 
-TILING_STRUCT = F.struct(
-    F.lit(TILING.lon_min).alias("lon_min"), F.lit(TILING.lat_min).alias("lat_min"),
-    F.lit(TILING.step).alias("step"), F.lit(TILING.n_lat).alias("n_lat"))
+def tiling_struct(tiling=TILING):
+    """The tiling stored with each tile model, so that serving uses the grid it was trained on."""
+    return F.struct(
+        F.lit(tiling.lon_min).alias("lon_min"), F.lit(tiling.lat_min).alias("lat_min"),
+        F.lit(tiling.step).alias("step"), F.lit(tiling.n_lat).alias("n_lat"))
 
 
 def _sightings(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +47,7 @@ def train_and_store(frame: DataFrame, key: str, support: DataFrame, model_table:
     stamp = F.lit(saved_at).cast("timestamp_ntz") if saved_at else F.localtimestamp()
     if key == "tile":
         rows = rows.withColumns({"model_key": F.concat(F.lit("grid"), F.col("tile").cast("string")),
-                                 "tiling": TILING_STRUCT})
+                                 "tiling": tiling_struct()})
     else:
         rows = rows.withColumns({"model_key": F.col(key), "tile": F.lit(None).cast("int"),
                                  "tiling": F.lit(None).cast(store.MODELS_SCHEMA["tiling"].dataType)})
@@ -159,3 +162,164 @@ def request_status_summary(spark: SparkSession, root: str) -> DataFrame:
 def availability_outlook(spark: SparkSession, root: str, horizon_steps: int = 12, step_minutes: int = 10) -> DataFrame:
     """Score and expected count now and over the next hours for every ok request."""
     return predict.availability_outlook(_requests(spark, root), _models(spark, root), horizon_steps, step_minutes)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# tests to check the jobs above.
+
+_USABLE = "(layers = [1, 15, 10, 5, 1] AND len(weights) = 251 AND len(list_filter(weights, lambda v: v IS NOT NULL)) = 251)"
+
+
+def _forward_sql(base_sql: str, x: str, out: str) -> str:
+    """Wrap ``base_sql`` (which has a ``weights`` column) to add column ``out`` = network(x)."""
+    h1 = f"list_transform(range(15), lambda j: 1 / (1 + exp(-(weights[1 + j * 2] + weights[2 + j * 2] * ({x})))))"
+    h2 = ("list_transform(range(10), lambda j: 1 / (1 + exp(-(weights[31 + j * 16] + "
+          "list_sum(list_transform(range(15), lambda i: weights[32 + j * 16 + i] * __h1[i + 1]))))))")
+    h3 = ("list_transform(range(5), lambda j: 1 / (1 + exp(-(weights[191 + j * 11] + "
+          "list_sum(list_transform(range(10), lambda i: weights[192 + j * 11 + i] * __h2[i + 1]))))))")
+    o = "weights[246] + list_sum(list_transform(range(5), lambda i: weights[247 + i] * __h3[i + 1]))"
+    return (f"SELECT * EXCLUDE (__h1, __h2, __h3), {o} AS {out} FROM ("
+            f"SELECT *, {h3} AS __h3 FROM (SELECT *, {h2} AS __h2 FROM (SELECT *, {h1} AS __h1 FROM ({base_sql}))))")
+
+
+LOAD_LATEST_MODELS_SQL = f"""
+SELECT model_key, tile, saved_at, weights, x_min, x_max, y_min, y_max, {_USABLE} AS usable
+FROM curve_models QUALIFY row_number() OVER (PARTITION BY model_key ORDER BY saved_at DESC) = 1
+"""
+
+MODEL_SUMMARY_SQL = """
+SELECT model_key, saved_at, len(w)::INT AS n_weights, list_min(w) AS w_min,
+       list_aggregate(w, 'quantile_cont', 0.25) AS w_q1, list_aggregate(w, 'quantile_cont', 0.5) AS w_median,
+       list_avg(w) AS w_mean, list_aggregate(w, 'quantile_cont', 0.75) AS w_q3, list_max(w) AS w_max
+FROM (SELECT DISTINCT ON (model_key, saved_at) model_key, saved_at, list_filter(weights, lambda v: v IS NOT NULL) AS w
+      FROM curve_models)
+"""
+
+_TILE_LATEST = """
+SELECT tile, model_key, saved_at, weights, x_min, x_max, y_min, y_max,
+       (layers = [1, 15, 10, 5, 1] AND len(weights) = 251 AND len(list_filter(weights, lambda v: v IS NOT NULL)) = 251) AS usable
+FROM curve_models WHERE tile BETWEEN 0 AND 44
+QUALIFY row_number() OVER (PARTITION BY tile ORDER BY saved_at DESC) = 1
+"""
+
+_FORECAST_BASE = f"""
+SELECT t.tile, h.hour::INT AS hour, h.hour / 24.0 AS day_fraction, t.weights, t.x_min, t.x_max, t.y_min, t.y_max,
+       CASE WHEN t.x_max <> t.x_min THEN (h.hour - t.x_min) / (t.x_max - t.x_min) END AS xin
+FROM ({_TILE_LATEST}) t, range(0, 24) h(hour) WHERE t.usable
+"""
+
+FORECAST_MAP_SQL = f"""
+SELECT tile, hour, day_fraction, score,
+       CASE WHEN xin IS NOT NULL THEN y_min + (y_max - y_min) * fx END AS expected_count
+FROM ({_forward_sql(_forward_sql(_FORECAST_BASE, "day_fraction", "score"), "xin", "fx")})
+"""
+
+_PARSED = r"""
+SELECT request_id, received_at, parsed,
+       CASE WHEN parsed THEN hh END AS hh, CASE WHEN parsed THEN mi END AS mi,
+       CASE WHEN parsed THEN (hh + mi / 60.0) / 24.0 END AS day_fraction,
+       CASE WHEN parsed THEN lon_t::DOUBLE END AS lon, CASE WHEN parsed THEN lat_t::DOUBLE END AS lat
+FROM (
+  SELECT *, coalesce(request IS NOT NULL AND len(f) = 3
+                     AND regexp_matches(clock, '^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$')
+                     AND hh BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59
+                     AND regexp_matches(lon_t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                     AND regexp_matches(lat_t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false) AS parsed
+  FROM (
+    SELECT *, TRY_CAST(regexp_extract(clock, '^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$', 1) AS INT) AS hh,
+              TRY_CAST(regexp_extract(clock, '^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$', 2) AS INT) AS mi
+    FROM (
+      SELECT *, string_split(regexp_replace(trim(f[1]), '^"(.*)"$', '\1'), ' ')[5] AS clock,
+             trim(f[2]) AS lon_t, trim(f[3]) AS lat_t
+      FROM (SELECT request_id, any_value(received_at) AS received_at, any_value(request) AS request,
+                   string_split(any_value(request), ',') AS f
+            FROM availability_requests GROUP BY request_id))))
+"""
+
+PARSE_REQUESTS_SQL = f"SELECT request_id, parsed, day_fraction, lon, lat FROM ({_PARSED})"
+
+_FLAGGED = f"""
+SELECT *, CASE WHEN parsed THEN lon BETWEEN 103.61323e0 AND 104.01696e0 AND lat BETWEEN 1.23348e0 AND 1.46993e0 END AS in_area
+FROM ({_PARSED})
+"""
+
+SERVICE_AREA_FLAGS_SQL = f"SELECT request_id, lon, lat, in_area FROM ({_FLAGGED})"
+
+_ROUTED = f"""
+SELECT p.*, m.model_key AS m_key, m.saved_at AS m_saved_at, m.weights, m.x_min, m.x_max, m.y_min, m.y_max, m.usable AS m_usable,
+       CASE WHEN p.in_area THEN (5 * floor((p.lon - 103.61323e0) / 5e-2) + floor((p.lat - 1.23348e0) / 5e-2))::INT END AS tile
+FROM ({_FLAGGED}) p
+LEFT JOIN ({_TILE_LATEST}) m
+  ON p.in_area AND m.tile = (5 * floor((p.lon - 103.61323e0) / 5e-2) + floor((p.lat - 1.23348e0) / 5e-2))::INT
+"""
+
+REQUEST_MODELS_SQL = f"SELECT request_id, tile, m_key AS model_key, m_saved_at AS saved_at FROM ({_ROUTED}) WHERE in_area"
+
+_SCORED = _forward_sql(_forward_sql(f"""
+SELECT *, CASE WHEN NOT parsed THEN 'bad_request' WHEN NOT coalesce(in_area, false) THEN 'out_of_area'
+               WHEN NOT coalesce(m_usable, false) THEN 'no_model' ELSE 'ok' END AS status,
+          CASE WHEN x_max <> x_min THEN (24 * day_fraction - x_min) / (x_max - x_min) END AS xin
+FROM ({_ROUTED})
+""", "day_fraction", "score_raw"), "xin", "fx")
+
+PREDICT_AVAILABILITY_SQL = f"""
+SELECT request_id, day_fraction, lon, lat, tile,
+       CASE WHEN status = 'ok' THEN score_raw ELSE -1.0 END AS score,
+       CASE WHEN status = 'ok' AND xin IS NOT NULL THEN y_min + (y_max - y_min) * fx END AS expected_count,
+       status
+FROM ({_SCORED})
+"""
+
+REQUEST_STATUS_SUMMARY_SQL = f"""
+SELECT received_at::DATE AS day, status, count(DISTINCT request_id)::BIGINT AS n
+FROM ({_SCORED}) GROUP BY 1, 2
+"""
+
+_OUTLOOK_BASE = f"""
+SELECT *, CASE WHEN x_max <> x_min THEN (24 * day_fraction - x_min) / (x_max - x_min) END AS xin
+FROM (SELECT r.request_id, g.k::INT AS k, ((r.hh * 60 + r.mi + g.k * 10) % 1440) / 1440.0 AS day_fraction,
+             r.weights, r.x_min, r.x_max, r.y_min, r.y_max
+      FROM ({_ROUTED}) r, range(0, 13) g(k)
+      WHERE r.parsed AND r.in_area AND coalesce(r.m_usable, false))
+"""
+
+AVAILABILITY_OUTLOOK_SQL = f"""
+SELECT request_id, k, day_fraction, score,
+       CASE WHEN xin IS NOT NULL THEN y_min + (y_max - y_min) * fx END AS expected_count
+FROM ({_forward_sql(_forward_sql(_OUTLOOK_BASE, "day_fraction", "score"), "xin", "fx")})
+"""
+
+MODEL_COVERAGE_SQL = """
+WITH s AS (
+  SELECT (5 * floor((lon - 103.61323e0) / 5e-2) + floor((lat - 1.23348e0) / 5e-2))::INT AS tile, count(DISTINCT ts) AS n_snapshots
+  FROM sightings WHERE lon BETWEEN 103.61323e0 AND 104.01696e0 AND lat BETWEEN 1.23348e0 AND 1.46993e0 GROUP BY 1),
+lm AS (
+  SELECT tile, saved_at, (layers = [1, 15, 10, 5, 1] AND len(weights) = 251 AND len(list_filter(weights, lambda v: v IS NOT NULL)) = 251) AS usable
+  FROM curve_models QUALIFY row_number() OVER (PARTITION BY model_key ORDER BY saved_at DESC) = 1),
+pt AS (SELECT * FROM lm WHERE tile BETWEEN 0 AND 44 QUALIFY row_number() OVER (PARTITION BY tile ORDER BY saved_at DESC) = 1)
+SELECT t.tile::INT AS tile, coalesce(s.n_snapshots, 0)::BIGINT AS n_snapshots, coalesce(s.n_snapshots, 0) >= 1000 AS passes,
+       pt.tile IS NOT NULL AS has_model, coalesce(pt.usable, false) AS usable, pt.saved_at
+FROM range(0, 45) t(tile) LEFT JOIN s ON s.tile = t.tile LEFT JOIN pt ON pt.tile = t.tile
+"""
+
+_USABLE_TILE_MODELS = f"""
+SELECT tile, weights FROM ({LOAD_LATEST_MODELS_SQL}) WHERE usable AND tile IS NOT NULL
+"""
+
+FITTED_CURVES_SQL = _forward_sql(f"""
+SELECT f.tile, f.ts, f.x, f.y, m.weights
+FROM ({tiles.TILE_TRAINING_FRAME_SQL}) f JOIN ({_USABLE_TILE_MODELS}) m USING (tile)
+""", "x", "fitted").replace("SELECT * EXCLUDE (__h1, __h2, __h3),", "SELECT * EXCLUDE (__h1, __h2, __h3, weights),", 1)
+
+RMSE_BY_REGION_SQL = f"""
+SELECT tile, count(*)::BIGINT AS n, sqrt(avg(power(y - fitted, 2))) AS train_rmse FROM ({FITTED_CURVES_SQL}) GROUP BY tile
+"""
+
+BOX_FITTED_CURVES_SQL = f"""
+WITH fc AS ({_forward_sql(f'''
+SELECT f.region, f.ts, f.x, f.y, m.weights
+FROM ({tiles.REGION_TRAINING_FRAME_SQL}) f
+JOIN (SELECT model_key AS region, weights FROM ({LOAD_LATEST_MODELS_SQL}) WHERE usable AND tile IS NULL) m USING (region)
+''', "x", "fitted")})
+SELECT region, ts, x, y, fitted, sqrt(avg(power(y - fitted, 2)) OVER (PARTITION BY region)) AS train_rmse FROM fc
+"""

@@ -131,3 +131,156 @@ def out_of_area_sightings(spark: SparkSession, root: str) -> DataFrame:
 def current_availability(spark: SparkSession, root: str) -> DataFrame:
     """Latest count per tile beside the latest snapshot overall."""
     return regions.current_availability(_sightings(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# tests to check the jobs above.
+
+_IN_AREA = "(lon BETWEEN 103.61323e0 AND 104.01696e0 AND lat BETWEEN 1.23348e0 AND 1.46993e0)"
+_TILE = "(5 * floor((lon - 103.61323e0) / 5e-2) + floor((lat - 1.23348e0) / 5e-2))::INT"
+_HOUR = "(hour(ts) + minute(ts) / 60.0)::DOUBLE"
+
+BOX_SIGHTINGS_SQL = """
+SELECT ts, tz, lon, lat FROM sightings
+WHERE lon > 103.85e0 AND lon < 103.869e0 AND lat > 1.30e0 AND lat < 1.31e0
+"""
+
+SIGHTING_CLOCK_FEATURES_SQL = f"""
+SELECT ts, lon, lat, (dayofweek(ts) + 1)::INT AS weekday_sunday1, {_HOUR} AS hour_of_day, {_HOUR} / 24 AS day_fraction
+FROM sightings
+"""
+
+ASSIGN_TILES_SQL = f"SELECT ts, lon, lat, {_TILE} AS tile, {_IN_AREA} AS in_area FROM sightings"
+
+ASSIGN_REGIONS_SQL = """
+SELECT b.region, s.ts, s.lon, s.lat
+FROM sightings s JOIN named_boxes b
+  ON s.lon > b.lon_min AND s.lon < b.lon_max AND s.lat > b.lat_min AND s.lat < b.lat_max
+"""
+
+DATA_EXTENT_SQL = """
+SELECT min(lon) AS lon_min, max(lon) AS lon_max, min(lat) AS lat_min, max(lat) AS lat_max, count(*)::BIGINT AS n
+FROM sightings
+"""
+
+ENUMERATE_TILES_SQL = f"""
+WITH e AS (SELECT min(lon) AS lon_min, max(lon) AS lon_max, min(lat) AS lat_min, max(lat) AS lat_max
+           FROM sightings WHERE {_IN_AREA}),
+d AS (SELECT *, (floor((lon_max - lon_min) / 5e-2) + 1)::INT AS n_lon,
+             (floor((lat_max - lat_min) / 5e-2) + 1)::INT AS n_lat FROM e WHERE lon_min IS NOT NULL)
+SELECT (i * n_lat + j)::INT AS tile,
+       lon_min + i * 5e-2 AS tile_lon_min, lon_min + i * 5e-2 + 5e-2 AS tile_lon_max,
+       lat_min + j * 5e-2 AS tile_lat_min, lat_min + j * 5e-2 + 5e-2 AS tile_lat_max
+FROM d, range(0, d.n_lon) r1(i), range(0, d.n_lat) r2(j)
+"""
+
+TILE_SNAPSHOT_COUNTS_SQL = f"""
+SELECT {_TILE} AS tile, ts, {_HOUR} AS hour_of_day, count(*)::BIGINT AS n
+FROM sightings WHERE {_IN_AREA} GROUP BY 1, 2
+"""
+
+TILE_SNAPSHOT_COUNTS_ZERO_FILLED_SQL = f"""
+WITH c AS ({TILE_SNAPSHOT_COUNTS_SQL}),
+g AS (SELECT t.tile::INT AS tile, s.ts FROM (SELECT DISTINCT ts FROM sightings) s, range(0, 45) t(tile))
+SELECT g.tile, g.ts, (hour(g.ts) + minute(g.ts) / 60.0)::DOUBLE AS hour_of_day, coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN c ON c.tile = g.tile AND c.ts = g.ts
+"""
+
+REGION_AVAILABILITY_SERIES_SQL = f"""
+SELECT region, ts, {_HOUR} AS hour_of_day, count(*)::BIGINT AS n FROM ({ASSIGN_REGIONS_SQL}) GROUP BY 1, 2
+"""
+
+TILE_SUPPORT_SQL = f"""
+SELECT tile, count(*)::BIGINT AS n_snapshots, sum(n)::BIGINT AS n_sightings, count(*) >= 1000 AS passes
+FROM ({TILE_SNAPSHOT_COUNTS_SQL}) GROUP BY 1
+"""
+
+
+def _fences_sql(series_sql: str, key: str) -> str:
+    """Exact Tukey hinges by ranks over each key's sorted values."""
+    return f"""
+SELECT {key}, m::BIGINT AS m, lower_hinge, upper_hinge,
+       lower_hinge - 1.5 * (upper_hinge - lower_hinge) AS lower_fence,
+       upper_hinge + 1.5 * (upper_hinge - lower_hinge) AS upper_fence
+FROM (
+  SELECT {key}, any_value(m) AS m,
+         (max(n) FILTER (WHERE r = floor(d)) + max(n) FILTER (WHERE r = ceil(d)))::DOUBLE / 2 AS lower_hinge,
+         (max(n) FILTER (WHERE r = m + 1 - ceil(d)) + max(n) FILTER (WHERE r = m + 1 - floor(d)))::DOUBLE / 2 AS upper_hinge
+  FROM (SELECT {key}, n, row_number() OVER (PARTITION BY {key} ORDER BY n) AS r,
+               count(*) OVER (PARTITION BY {key}) AS m,
+               floor((count(*) OVER (PARTITION BY {key}) + 3) / 2) / 2 AS d
+        FROM ({series_sql}))
+  GROUP BY {key})
+"""
+
+
+TUKEY_FENCES_SQL = _fences_sql(TILE_SNAPSHOT_COUNTS_SQL, "tile")
+
+DROP_OUTLIERS_SQL = f"""
+SELECT s.tile, s.ts, s.hour_of_day, s.n
+FROM ({TILE_SNAPSHOT_COUNTS_SQL}) s JOIN ({TUKEY_FENCES_SQL}) f USING (tile)
+WHERE s.n >= f.lower_fence AND s.n <= f.upper_fence
+"""
+
+MINMAX_SCALED_SERIES_SQL = f"""
+SELECT tile, ts,
+       CASE WHEN max(hour_of_day) OVER w = min(hour_of_day) OVER w THEN 0.0
+            ELSE (hour_of_day - min(hour_of_day) OVER w) / (max(hour_of_day) OVER w - min(hour_of_day) OVER w) END AS x,
+       CASE WHEN max(n) OVER w = min(n) OVER w THEN 0.0
+            ELSE (n - min(n) OVER w)::DOUBLE / (max(n) OVER w - min(n) OVER w) END AS y
+FROM ({TILE_SNAPSHOT_COUNTS_SQL}) WINDOW w AS (PARTITION BY tile)
+"""
+
+
+def _training_frame_sql(series_sql: str, key: str, min_snapshots: int = 1000) -> str:
+    gated = f"SELECT * FROM ({series_sql}) WHERE {key} IN (SELECT {key} FROM ({series_sql}) GROUP BY 1 HAVING count(*) >= {min_snapshots})"
+    return f"""
+WITH g AS ({gated}),
+f AS ({_fences_sql("SELECT * FROM g", key)}),
+k AS (SELECT g.* FROM g JOIN f USING ({key}) WHERE g.n >= f.lower_fence AND g.n <= f.upper_fence),
+b AS (SELECT {key}, min(hour_of_day) AS x_min, max(hour_of_day) AS x_max,
+             min(n)::DOUBLE AS y_min, max(n)::DOUBLE AS y_max FROM k GROUP BY 1)
+SELECT k.{key}, k.ts,
+       CASE WHEN b.x_max = b.x_min THEN 0.0 ELSE (k.hour_of_day - b.x_min) / (b.x_max - b.x_min) END AS x,
+       CASE WHEN b.y_max = b.y_min THEN 0.0 ELSE (k.n - b.y_min) / (b.y_max - b.y_min) END AS y,
+       b.x_min, b.x_max, b.y_min, b.y_max
+FROM k JOIN b USING ({key})
+"""
+
+
+TILE_TRAINING_FRAME_SQL = _training_frame_sql(TILE_SNAPSHOT_COUNTS_SQL, "tile")
+
+REGION_TRAINING_FRAME_SQL = _training_frame_sql(REGION_AVAILABILITY_SERIES_SQL, "region")
+
+DEMO_BOX_CURVE_SQL = f"""
+WITH s AS (SELECT 'demo_box' AS region, ts, {_HOUR} AS hour_of_day, count(*)::BIGINT AS n
+           FROM ({BOX_SIGHTINGS_SQL}) GROUP BY ts),
+t AS ({_training_frame_sql("SELECT * FROM s", "region")})
+SELECT t.ts, s.n, t.x, t.y FROM t JOIN s USING (ts)
+"""
+
+FLEET_PER_SNAPSHOT_SQL = f"""
+SELECT ts, count(*)::BIGINT AS n, count(*) FILTER (WHERE {_IN_AREA})::BIGINT AS n_in_area,
+       count(DISTINCT tz)::BIGINT AS n_offsets
+FROM sightings GROUP BY ts
+"""
+
+SNAPSHOT_GAPS_SQL = """
+SELECT gap_start, gap_end,
+       (floor(epoch(gap_end - gap_start) / 600.0 + 0.5) - 1)::BIGINT AS missing
+FROM (SELECT lag(ts) OVER (ORDER BY ts) AS gap_start, ts AS gap_end FROM (SELECT DISTINCT ts FROM sightings))
+WHERE gap_start IS NOT NULL AND epoch(gap_end - gap_start) > 900
+"""
+
+OUT_OF_AREA_SIGHTINGS_SQL = f"""
+SELECT ts, lon, lat,
+       CASE WHEN lon = 0 AND lat = 0 THEN 'zero'
+            WHEN lat BETWEEN 103.61323e0 AND 104.01696e0 AND lon BETWEEN 1.23348e0 AND 1.46993e0 THEN 'swapped'
+            ELSE 'outside' END AS kind
+FROM sightings WHERE NOT {_IN_AREA}
+"""
+
+CURRENT_AVAILABILITY_SQL = f"""
+SELECT tile, ts AS latest_ts, n, (SELECT max(ts) FROM sightings) AS global_latest_ts
+FROM ({TILE_SNAPSHOT_COUNTS_SQL}) QUALIFY row_number() OVER (PARTITION BY tile ORDER BY ts DESC) = 1
+"""
