@@ -118,3 +118,10 @@ def out_of_area_kind(lon="lon", lat="lat", area: ServiceArea = SERVICE_AREA) ->
         .when(in_service_area(lat, lon, area), F.lit("swapped"))
         .otherwise(F.lit("outside"))
     )
+
+
+def tiling_struct(tiling: Tiling = TILING) -> Column:
+    """The tiling as a struct column, stored with each tile model so serving uses the grid it was trained on."""
+    return F.struct(
+        F.lit(tiling.lon_min).alias("lon_min"), F.lit(tiling.lat_min).alias("lat_min"),
+        F.lit(tiling.step).alias("step"), F.lit(tiling.n_lat).alias("n_lat"))

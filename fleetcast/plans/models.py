@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.grid import TILING
+from fleetcast.functions.grid import TILING, tiling_struct
 from fleetcast.operators import curves, predict, prepare, regions
 from fleetcast.plans import tiles
 from fleetcast.session import new_run_dir
 from fleetcast.sources import models as store
 from fleetcast.sources.tables import read_table
 
-def tiling_struct(tiling=TILING):
-    """The tiling stored with each tile model, so that serving uses the grid it was trained on."""
-    return F.struct(
-        F.lit(tiling.lon_min).alias("lon_min"), F.lit(tiling.lat_min).alias("lat_min"),
-        F.lit(tiling.step).alias("step"), F.lit(tiling.n_lat).alias("n_lat"))
-
-
 def _sightings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sightings")
 
@@ -47,7 +40,7 @@ def train_and_store(frame: DataFrame, key: str, support: DataFrame, model_table:
     stamp = F.lit(saved_at).cast("timestamp_ntz") if saved_at else F.localtimestamp()
     if key == "tile":
         rows = rows.withColumns({"model_key": F.concat(F.lit("grid"), F.col("tile").cast("string")),
-                                 "tiling": tiling_struct()})
+                                 "tiling": tiling_struct(TILING)})
     else:
         rows = rows.withColumns({"model_key": F.col(key), "tile": F.lit(None).cast("int"),
                                  "tiling": F.lit(None).cast(store.MODELS_SCHEMA["tiling"].dataType)})
