@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import SERVICE_AREA, TILING, ServiceArea, Tiling, coarse_tile, in_service_area
-from fleetcast.functions.network import LAYERS, with_network_output
+from fleetcast.functions.network import LAYERS
+from fleetcast.operators.curves import evaluate_network
 from fleetcast.functions.requests import request_parts
 from fleetcast.sources.models import latest_models, latest_tile_models
 
@@ -32,24 +33,57 @@ def service_area_flags(parsed: DataFrame, area: ServiceArea = SERVICE_AREA) -> D
     return parsed.withColumn("in_area", F.when(F.col("parsed"), in_service_area("lon", "lat", area)))
 
 
-def _expected_count_input(day_fraction) -> F.Column:
+def _expected_count_input(day_fraction):
     spread = F.col("x_max") - F.col("x_min")
     return F.when(spread != 0, (F.lit(24.0) * day_fraction - F.col("x_min")) / spread)
 
 
-def score(df: DataFrame, day_fraction: str = "day_fraction", layers=LAYERS) -> DataFrame:
+def score_points(points: DataFrame, models: DataFrame, day_fraction: str = "day_fraction", layers=LAYERS) -> DataFrame:
     """Add ``score`` = f(day_fraction) and ``expected_count`` = y_min + (y_max - y_min) f(scaled hour).
 
-    ``df`` must carry weights, x_min, x_max, y_min and y_max; expected_count
-    is null when x_max equals x_min.
+    ``points`` carries tile, day_fraction and the model's x_min, x_max, y_min
+    and y_max; ``models`` has one row per tile with its weights. The
+    expected count is null when x_max equals x_min.
     """
-    out = df.withColumn("__xin", _expected_count_input(F.col(day_fraction)))
-    out = with_network_output(out, "weights", {"__score": day_fraction, "__fx": "__xin"}, layers)
-    return out.withColumns({
-        "score": F.col("__score"),
-        "expected_count": F.when(F.col("__xin").isNotNull(),
-                                 F.col("y_min") + (F.col("y_max") - F.col("y_min")) * F.col("__fx")),
-    }).drop("__xin", "__score", "__fx")
+    pts = points.withColumn("__xin", _expected_count_input(F.col(day_fraction)))
+    s = evaluate_network(models, pts.select("tile", F.col(day_fraction).alias("x")), "tile", "x", "score", layers)
+    e = evaluate_network(models, pts.select("tile", F.col("__xin").alias("x")), "tile", "x", "__fx", layers)
+    return (
+        pts.join(F.broadcast(s.withColumnRenamed("x", day_fraction)), ["tile", day_fraction], "left")
+        .join(F.broadcast(e.withColumnRenamed("x", "__xin")), ["tile", "__xin"], "left")
+        .withColumn("expected_count", F.when(F.col("__xin").isNotNull(),
+                                             F.col("y_min") + (F.col("y_max") - F.col("y_min")) * F.col("__fx")))
+        .drop("__xin", "__fx")
+    )
+
+
+MINUTES_PER_DAY = 1440
+
+
+def _clock_fraction(minute):
+    """Day fraction of a minute of the day, computed exactly as request parsing does."""
+    hour = F.floor(minute / 60).cast("double")
+    return (hour + (minute % 60).cast("double") / 60.0) / 24.0
+
+
+def _minute_fraction(minute):
+    """Day fraction m / 1440, as used for look-ahead steps."""
+    return minute.cast("double") / 1440.0
+
+
+def minute_lookup(models: DataFrame, tiling: Tiling = TILING, fraction=_clock_fraction, layers=LAYERS) -> DataFrame:
+    """Score and expected count of every tile's latest usable model at every minute of the day.
+
+    A request's answer depends only on its tile and its minute of day, so the
+    network is evaluated here once per (tile, minute) -- at most
+    ``n_tiles * 1440`` rows whatever the request volume -- and requests look
+    their answer up with a broadcast join.
+    """
+    tm = latest_tile_models(models, tiling.n_tiles, layers).where(F.col("usable"))
+    grid = tm.select("tile", "x_min", "x_max", "y_min", "y_max").withColumn(
+        "minute_of_day", F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1))))
+    grid = grid.withColumn("day_fraction", fraction(F.col("minute_of_day")))
+    return score_points(grid, tm, layers=layers).select("tile", "minute_of_day", "score", "expected_count")
 
 
 def route(parsed: DataFrame, models: DataFrame, tiling: Tiling = TILING, area: ServiceArea = SERVICE_AREA) -> DataFrame:
@@ -58,21 +92,23 @@ def route(parsed: DataFrame, models: DataFrame, tiling: Tiling = TILING, area: S
         "tile", F.when(F.col("in_area"), coarse_tile("lon", "lat", tiling)))
     tm = latest_tile_models(models, tiling.n_tiles).select(
         "tile", F.col("model_key").alias("m_key"), F.col("saved_at").alias("m_saved_at"),
-        "weights", "x_min", "x_max", "y_min", "y_max", F.col("usable").alias("m_usable"))
+        "x_min", "x_max", "y_min", "y_max", F.col("usable").alias("m_usable"))
     return flagged.join(F.broadcast(tm), "tile", "left")
 
 
 def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling = TILING,
                          area: ServiceArea = SERVICE_AREA, dedupe: bool = True, keep=()) -> DataFrame:
     """Score every request: status ok, out_of_area, no_model or bad_request; -1 when not ok."""
-    routed = route(parse_requests(requests, dedupe), models, tiling, area)
+    routed = route(parse_requests(requests, dedupe), models, tiling, area).withColumn(
+        "minute_of_day", (F.col("hour") * 60 + F.col("minute")).cast("int"))
     status = (
         F.when(~F.col("parsed"), F.lit("bad_request"))
         .when(~F.coalesce(F.col("in_area"), F.lit(False)), F.lit("out_of_area"))
         .when(~F.coalesce(F.col("m_usable"), F.lit(False)), F.lit("no_model"))
         .otherwise(F.lit("ok"))
     )
-    scored = score(routed.withColumn("status", status))
+    lookup = minute_lookup(models, tiling)
+    scored = routed.withColumn("status", status).join(F.broadcast(lookup), ["tile", "minute_of_day"], "left")
     ok = F.col("status") == "ok"
     return scored.select(
         "request_id", "day_fraction", "lon", "lat", "tile",
@@ -103,17 +139,21 @@ def availability_outlook(requests: DataFrame, models: DataFrame, horizon_steps:
     routed = route(parse_requests(requests), models, tiling, area)
     ok = routed.where(F.col("parsed") & F.col("in_area") & F.coalesce(F.col("m_usable"), F.lit(False)))
     ahead = ok.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(horizon_steps)))).withColumn(
-        "__minute", F.pmod(F.col("hour") * 60 + F.col("minute") + F.col("k") * F.lit(step_minutes), F.lit(1440)))
-    ahead = ahead.withColumn("day_fraction", F.col("__minute").cast("double") / 1440.0)
-    return score(ahead).select("request_id", F.col("k").cast("int").alias("k"), "day_fraction", "score", "expected_count")
+        "minute_of_day", F.pmod(F.col("hour") * 60 + F.col("minute") + F.col("k") * F.lit(step_minutes),
+                                F.lit(MINUTES_PER_DAY)).cast("int"))
+    lookup = minute_lookup(models, tiling, fraction=_minute_fraction)
+    return ahead.join(F.broadcast(lookup), ["tile", "minute_of_day"]).select(
+        "request_id", F.col("k").cast("int").alias("k"),
+        _minute_fraction(F.col("minute_of_day")).alias("day_fraction"), "score", "expected_count")
 
 
 def forecast_map(models: DataFrame, tiling: Tiling = TILING, layers=LAYERS) -> DataFrame:
     """Score and expected vehicles at each full hour of the day for every tile with a usable model."""
     tm = latest_tile_models(models, tiling.n_tiles, layers).where(F.col("usable"))
-    hours = tm.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn(
+    hours = tm.select("tile", "x_min", "x_max", "y_min", "y_max").withColumn(
+        "hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn(
         "day_fraction", F.col("hour").cast("double") / 24.0)
-    return score(hours, layers=layers).select(
+    return score_points(hours, tm, layers=layers).select(
         "tile", F.col("hour").cast("int").alias("hour"), "day_fraction", "score", "expected_count")
 
 

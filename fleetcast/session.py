@@ -56,3 +56,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{checkpoint_root(spark)}/fleetcast/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Grouped pandas functions refer to fleetcast modules; executors that do not
+    have the package installed receive it as a zip through ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import fleetcast
+
+    pkg = os.path.dirname(os.path.abspath(fleetcast.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="fleetcast-pkg-"), "fleetcast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("fleetcast", os.path.relpath(full, pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
