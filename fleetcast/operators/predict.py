@@ -21,9 +21,10 @@ from fleetcast.sources.models import latest_models, latest_tile_models
 def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per request_id: parsed flag, day fraction, lon and lat (plus hour, minute, received_at).
 
-    Rows sharing a request_id are retried copies and collapse to one.
+    Rows sharing a request_id are retried copies (equal rows), so a plain
+    ``distinct`` collapses them with a hash aggregate.
     """
-    src = requests.dropDuplicates(["request_id"]) if dedupe else requests
+    src = requests.select("request_id", "received_at", "request").distinct() if dedupe else requests
     parts = request_parts("request")
     return src.select("request_id", "received_at", *[v.alias(k) for k, v in parts.items()])
 

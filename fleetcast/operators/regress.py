@@ -115,33 +115,39 @@ def fit_linear_exact(split: DataFrame) -> DataFrame:
     """Least squares without intercept or penalty: the 2x2 normal equations, solved in SQL.
 
     Weights are null when the training rows are empty or the system is singular.
+    The one-row result keeps the sums of both sides beside the weights.
     """
     st = _stats(split)
     det = F.col("train_mm") * F.col("train_ww") - F.col("train_mw") * F.col("train_mw")
     ok = (F.col("train_n") > 0) & (det != 0)
     w1 = F.when(ok, (F.col("train_my") * F.col("train_ww") - F.col("train_wy") * F.col("train_mw")) / det)
     w2 = F.when(ok, (F.col("train_wy") * F.col("train_mm") - F.col("train_my") * F.col("train_mw")) / det)
-    return st.select(w1.alias("weight_minute"), w2.alias("weight_weekday"), "train_n", "test_n")
+    return st.withColumns({"weight_minute": w1, "weight_weekday": w2})
 
 
 def score_holdout(split: DataFrame) -> DataFrame:
-    """Prediction of the exact linear fit beside the label, for every test row."""
-    weights = fit_linear_exact(split)
-    w1 = weights.select("weight_minute").scalar()
-    w2 = weights.select("weight_weekday").scalar()
+    """Prediction of the exact linear fit beside the label, for every test row.
+
+    The two weights come from one scalar subquery over the one-row fit.
+    """
+    w = fit_linear_exact(split).select(F.struct("weight_minute", "weight_weekday")).scalar()
     return split.where(F.col("side") == "test").select(
         "minute_of_day", "weekday", F.col("n").cast("double").alias("label"),
-        (w1 * F.col("minute_of_day") + w2 * F.col("weekday")).alias("prediction"))
+        (w["weight_minute"] * F.col("minute_of_day") + w["weight_weekday"] * F.col("weekday")).alias("prediction"))
 
 
 def fit_profile_linear(split: DataFrame) -> DataFrame:
-    """Exact least-squares weights with training and test sizes and the held-out MSE."""
-    weights = fit_linear_exact(split)
-    mse = score_holdout(split).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))
-    return weights.select(
+    """Exact least-squares weights with training and test sizes and the held-out MSE.
+
+    Weights and test error both come from the same single aggregate of sums
+    of products, so the profile is read once.
+    """
+    fitted = fit_linear_exact(split)
+    mse = F.when(F.col("test_n") > 0, _sse("test", F.col("weight_minute"), F.col("weight_weekday")) / F.col("test_n"))
+    return fitted.select(
         "weight_minute", "weight_weekday",
         F.col("train_n").cast("long").alias("n_train"), F.col("test_n").cast("long").alias("n_test"),
-        mse.select("mse").scalar().alias("mse"))
+        mse.alias("mse"))
 
 
 def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-3) -> DataFrame:
