@@ -213,3 +213,18 @@ def current_availability(sightings: DataFrame, tiling: Tiling = TILING, area: Se
     return with_global.where(F.col("in_area")).select(
         "tile", F.col("last.ts").alias("latest_ts"), F.col("last.n").alias("n"), "global_latest_ts")
 
+
+
+def queue_positions(sightings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` exact coordinates with most sightings (vehicle queues) and their share of all rows.
+
+    Partial counts are combined before the shuffle, so a position holding a
+    large share of the rows costs one small partial row per task; the total
+    is attached by a scalar subquery.
+    """
+    total = sightings.select(F.count(F.lit(1))).scalar()
+    top = sightings.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), "lon", "lat").limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.desc("n"), "lon", "lat")).cast("int").alias("rank"),
+        "lon", "lat", "n", (F.col("n") / total).alias("share"))

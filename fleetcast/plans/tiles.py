@@ -128,6 +128,11 @@ def out_of_area_sightings(spark: SparkSession, root: str) -> DataFrame:
     return regions.out_of_area_sightings(_sightings(spark, root))
 
 
+def queue_positions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Exact coordinates with most sightings and their share of all rows."""
+    return regions.queue_positions(_sightings(spark, root), k)
+
+
 def current_availability(spark: SparkSession, root: str) -> DataFrame:
     """Latest count per tile beside the latest snapshot overall."""
     return regions.current_availability(_sightings(spark, root))
@@ -284,3 +289,9 @@ CURRENT_AVAILABILITY_SQL = f"""
 SELECT tile, ts AS latest_ts, n, (SELECT max(ts) FROM sightings) AS global_latest_ts
 FROM ({TILE_SNAPSHOT_COUNTS_SQL}) QUALIFY row_number() OVER (PARTITION BY tile ORDER BY ts DESC) = 1
 """
+
+QUEUE_POSITIONS_SQL = """
+SELECT row_number() OVER (ORDER BY n DESC, lon, lat)::INT AS rank, lon, lat, n, n / (SELECT count(*) FROM sightings) AS share
+FROM (SELECT lon, lat, count(*)::BIGINT AS n FROM sightings GROUP BY 1, 2)
+ORDER BY n DESC, lon, lat LIMIT 10
+"""
