@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.regions import support
+from fleetcast.session import materialize
 
 FENCE_FACTOR = 1.5
 
@@ -96,11 +97,17 @@ def _scaled(v: str, lo: str, hi: str):
 
 def minmax_scaled_series(series: DataFrame, key: str = "tile", x: str = "hour_of_day",
                          y: str = "n") -> DataFrame:
-    """Scale x and y to [0, 1] within each key; a constant column scales to 0."""
-    bounds = series.groupBy(key).agg(
-        F.min(x).alias("x_min"), F.max(x).alias("x_max"),
-        F.min(y).cast("double").alias("y_min"), F.max(y).cast("double").alias("y_max"))
-    return series.join(F.broadcast(bounds), key).select(
+    """Scale x and y to [0, 1] within each key; a constant column scales to 0.
+
+    Bounds come from a window over each key's rows (one pass over the
+    series; a key's rows are its snapshots, bounded by the history length).
+    """
+    w = Window.partitionBy(key)
+    bounded = series.withColumns({
+        "x_min": F.min(x).over(w), "x_max": F.max(x).over(w),
+        "y_min": F.min(y).over(w).cast("double"), "y_max": F.max(y).over(w).cast("double"),
+    })
+    return bounded.select(
         key, "ts", _scaled(x, "x_min", "x_max").alias("x"), _scaled(y, "y_min", "y_max").alias("y"),
         "x_min", "x_max", "y_min", "y_max")
 
@@ -111,8 +118,11 @@ def training_frame(series: DataFrame, key: str = "tile", min_snapshots: int = 10
 
     Output: key, ts, x, y and the four bounds x_min, x_max, y_min, y_max of
     the kept rows, so that scaled values can be turned back into hours and
-    vehicles. The scaling is applied once; a zero spread scales to 0.
+    vehicles. The scaling is applied once; a zero spread scales to 0. The
+    series is materialized once (it is bounded by keys x snapshots), so the
+    gate, fences, outlier removal and scaling do not each recompute it.
     """
+    series = materialize(series)
     gate = support(series, key, min_snapshots).where(F.col("passes")).select(key)
     gated = series.join(F.broadcast(gate), key, "left_semi")
     f = tukey_fences(gated, key) if fences == "exact" else approx_tukey_fences(gated, key, relative_error=relative_error)

@@ -78,14 +78,18 @@ def weekly_profile(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFram
 def busiest_cell_weekly_profile(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFrame:
     """Weekly profile of the busiest cell, from a single scan of the sightings.
 
-    The all-cells profile (bounded by cells x 10,080 slots) is aggregated
-    once; cell totals, the winner and its rows are derived from that small
-    aggregate, so the fact table is read and shuffled only once.
+    The all-cells profile is aggregated once (partial counts before the
+    shuffle). Each cell's slots are then gathered beside its total -- at most
+    10,080 slots per cell, one per minute of the week, whatever the data
+    volume -- the cell with the largest total (lowest id on a tie) is kept by
+    a top-1, and its slots are exploded back into rows.
     """
-    profile = weekly_profile(sightings, grid)
-    totals = profile.groupBy("cell").agg(F.sum("n").alias("n"))
-    top = top_cells(totals, 1).select("cell")
-    return profile.join(F.broadcast(top), "cell", "left_semi").select("cell", "minute_of_day", "weekday", "n")
+    per_cell = weekly_profile(sightings, grid).groupBy("cell").agg(
+        F.sum("n").alias("total"),
+        F.collect_list(F.struct("minute_of_day", "weekday", "n")).alias("slots"))
+    top = per_cell.orderBy(F.desc("total"), F.asc("cell")).limit(1)
+    return top.select("cell", F.explode("slots").alias("s")).select(
+        "cell", "s.minute_of_day", "s.weekday", "s.n")
 
 
 def fine_cell_collisions(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFrame:

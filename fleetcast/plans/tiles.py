@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.operators import prepare, regions
+from fleetcast.session import materialize
 from fleetcast.sources.tables import read_table
 
 
@@ -80,7 +81,7 @@ def approx_tukey_fences(spark: SparkSession, root: str, relative_error: float =
 
 def drop_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Tile snapshot counts within their tile's fences."""
-    series = regions.tile_snapshot_counts(_sightings(spark, root))
+    series = materialize(regions.tile_snapshot_counts(_sightings(spark, root)))
     return prepare.drop_outliers(series, prepare.tukey_fences(series)).select("tile", "ts", "hour_of_day", "n")
 
 

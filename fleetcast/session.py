@@ -85,3 +85,15 @@ def ship_to_workers(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("fleetcast", os.path.relpath(full, pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables (bounded by keys x snapshots) that
+    several branches of one plan read, so the fact table behind them is
+    scanned once instead of once per branch. The checkpoint is reliable: it
+    survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
