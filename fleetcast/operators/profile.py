@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import FINE_GRID, FineGrid, fine_cell, fine_col, fine_row
 from fleetcast.functions.times import minute_of_day, weekday_monday0
+from fleetcast.session import materialize
 
 
 def add_time_and_cell(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFrame:
@@ -109,13 +110,20 @@ def fine_cell_collisions(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> Da
 
 
 def heatmap_history(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFrame:
-    """Per hour window and cell: sightings, snapshots in the window and their ratio."""
-    base = sightings.select(
-        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"),
-        "ts",
-        fine_cell("lon", "lat", grid).alias("cell"),
+    """Per hour window and cell: sightings, snapshots in the window and their ratio.
+
+    Sightings are reduced once to counts per (window, cell, snapshot) -- at
+    most cells x snapshots rows -- and both the cell counts and the number of
+    snapshots per window are read from that reduction.
+    """
+    base = materialize(
+        sightings.select(
+            F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"),
+            "ts",
+            fine_cell("lon", "lat", grid).alias("cell"),
+        ).groupBy("window_start", "cell", "ts").agg(F.count(F.lit(1)).alias("k"))
     )
-    counts = base.where(F.col("cell").isNotNull()).groupBy("window_start", "cell").agg(F.count(F.lit(1)).alias("n"))
+    counts = base.where(F.col("cell").isNotNull()).groupBy("window_start", "cell").agg(F.sum("k").alias("n"))
     snaps = base.groupBy("window_start").agg(F.count_distinct("ts").alias("snapshots"))
     return counts.join(snaps, "window_start").select(
         "window_start", "cell", "n", "snapshots",

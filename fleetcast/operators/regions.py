@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.grid import (
     SERVICE_AREA, TILING, ServiceArea, Tiling, coarse_tile, in_service_area, out_of_area_kind, strictly_inside)
 from fleetcast.functions.times import day_fraction, hour_of_day, weekday_sunday1
+from fleetcast.session import materialize
 
 # Largest number of exploded (box, bucket) rows that is broadcast to every task.
 MAX_BROADCAST_BOX_BUCKETS = 2_000_000
@@ -135,11 +136,17 @@ def tile_snapshot_counts_zero_filled(sightings: DataFrame, tiling: Tiling = TILI
                                      area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """Tile counts for every tile of the tiling at every snapshot time, zero where no vehicle was seen.
 
-    The tile list is generated per snapshot with ``explode`` (no join of two tables).
+    Sightings are reduced once to counts per (tile or out-of-area, snapshot);
+    the snapshot list and the counts both come from that reduction, and the
+    tile list is generated per snapshot with ``explode`` (no join of two tables).
     """
-    counts = tile_snapshot_counts(sightings, tiling, area).select("tile", "ts", "n")
+    inside = F.coalesce(in_service_area("lon", "lat", area), F.lit(False))
+    reduced = materialize(
+        sightings.select(F.when(inside, coarse_tile("lon", "lat", tiling)).alias("tile"), "ts")
+        .groupBy("tile", "ts").agg(F.count(F.lit(1)).alias("n")))
+    counts = reduced.where(F.col("tile").isNotNull())
     grid = (
-        sightings.select("ts").distinct()
+        reduced.select("ts").distinct()
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiling.n_tiles - 1))))
     )
     return grid.join(counts, ["tile", "ts"], "left").select(
@@ -178,7 +185,7 @@ def snapshot_gaps(sightings: DataFrame, max_gap_minutes: float = 15.0, period_mi
     paired with the previous day's last through a small one-row-per-day
     table, so no task ever holds the whole history.
     """
-    snaps = sightings.select("ts").distinct().withColumn("day", F.to_date("ts"))
+    snaps = materialize(sightings.select("ts").distinct().withColumn("day", F.to_date("ts")))
     within = snaps.withColumn("prev", F.lag("ts").over(Window.partitionBy("day").orderBy("ts")))
     days = snaps.groupBy("day").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     across = days.select(
