@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.grid import SERVICE_AREA, TILING, ServiceArea, Tiling, coarse_tile, in_service_area
 from fleetcast.functions.network import LAYERS
 from fleetcast.operators.curves import evaluate_network
+from fleetcast.session import materialize
 from fleetcast.functions.requests import request_parts
 from fleetcast.sources.models import latest_models, latest_tile_models
 
@@ -72,7 +73,12 @@ def _minute_fraction(minute):
     return minute.cast("double") / 1440.0
 
 
-def minute_lookup(models: DataFrame, tiling: Tiling = TILING, fraction=_clock_fraction, layers=LAYERS) -> DataFrame:
+def current_tile_models(models: DataFrame, tiling: Tiling = TILING, layers=LAYERS) -> DataFrame:
+    """Latest model per tile of the tiling, computed once (at most one row per tile)."""
+    return materialize(latest_tile_models(models, tiling.n_tiles, layers))
+
+
+def minute_lookup(tile_models: DataFrame, fraction=_clock_fraction, layers=LAYERS) -> DataFrame:
     """Score and expected count of every tile's latest usable model at every minute of the day.
 
     A request's answer depends only on its tile and its minute of day, so the
@@ -80,18 +86,19 @@ def minute_lookup(models: DataFrame, tiling: Tiling = TILING, fraction=_clock_fr
     ``n_tiles * 1440`` rows whatever the request volume -- and requests look
     their answer up with a broadcast join.
     """
-    tm = latest_tile_models(models, tiling.n_tiles, layers).where(F.col("usable"))
+    tm = tile_models.where(F.col("usable"))
     grid = tm.select("tile", "x_min", "x_max", "y_min", "y_max").withColumn(
         "minute_of_day", F.explode(F.sequence(F.lit(0), F.lit(MINUTES_PER_DAY - 1))))
     grid = grid.withColumn("day_fraction", fraction(F.col("minute_of_day")))
     return score_points(grid, tm, layers=layers).select("tile", "minute_of_day", "score", "expected_count")
 
 
-def route(parsed: DataFrame, models: DataFrame, tiling: Tiling = TILING, area: ServiceArea = SERVICE_AREA) -> DataFrame:
+def route(parsed: DataFrame, tile_models: DataFrame, tiling: Tiling = TILING,
+          area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """Flag, tile and the tile's latest model (broadcast: at most one row per tile) for each request."""
     flagged = service_area_flags(parsed, area).withColumn(
         "tile", F.when(F.col("in_area"), coarse_tile("lon", "lat", tiling)))
-    tm = latest_tile_models(models, tiling.n_tiles).select(
+    tm = tile_models.select(
         "tile", F.col("model_key").alias("m_key"), F.col("saved_at").alias("m_saved_at"),
         "x_min", "x_max", "y_min", "y_max", F.col("usable").alias("m_usable"))
     return flagged.join(F.broadcast(tm), "tile", "left")
@@ -100,7 +107,8 @@ def route(parsed: DataFrame, models: DataFrame, tiling: Tiling = TILING, area: S
 def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling = TILING,
                          area: ServiceArea = SERVICE_AREA, dedupe: bool = True, keep=()) -> DataFrame:
     """Score every request: status ok, out_of_area, no_model or bad_request; -1 when not ok."""
-    routed = route(parse_requests(requests, dedupe), models, tiling, area).withColumn(
+    tile_models = current_tile_models(models, tiling)
+    routed = route(parse_requests(requests, dedupe), tile_models, tiling, area).withColumn(
         "minute_of_day", (F.col("hour") * 60 + F.col("minute")).cast("int"))
     status = (
         F.when(~F.col("parsed"), F.lit("bad_request"))
@@ -108,7 +116,7 @@ def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling
         .when(~F.coalesce(F.col("m_usable"), F.lit(False)), F.lit("no_model"))
         .otherwise(F.lit("ok"))
     )
-    lookup = minute_lookup(models, tiling)
+    lookup = materialize(minute_lookup(tile_models))
     scored = routed.withColumn("status", status).join(F.broadcast(lookup), ["tile", "minute_of_day"], "left")
     ok = F.col("status") == "ok"
     return scored.select(
@@ -121,7 +129,7 @@ def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling
 def request_models(requests: DataFrame, models: DataFrame, tiling: Tiling = TILING,
                    area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """For each in-area request: its tile and the key and save time of that tile's latest model."""
-    routed = route(parse_requests(requests), models, tiling, area)
+    routed = route(parse_requests(requests), current_tile_models(models, tiling), tiling, area)
     return routed.where(F.col("in_area")).select(
         "request_id", "tile", F.col("m_key").alias("model_key"), F.col("m_saved_at").alias("saved_at"))
 
@@ -137,12 +145,13 @@ def request_status_summary(requests: DataFrame, models: DataFrame, tiling: Tilin
 def availability_outlook(requests: DataFrame, models: DataFrame, horizon_steps: int = 12,
                          step_minutes: int = 10, tiling: Tiling = TILING, area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """For each ok request, score and expected count now and every ``step_minutes`` ahead."""
-    routed = route(parse_requests(requests), models, tiling, area)
+    tile_models = current_tile_models(models, tiling)
+    routed = route(parse_requests(requests), tile_models, tiling, area)
     ok = routed.where(F.col("parsed") & F.col("in_area") & F.coalesce(F.col("m_usable"), F.lit(False)))
     ahead = ok.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(horizon_steps)))).withColumn(
         "minute_of_day", F.pmod(F.col("hour") * 60 + F.col("minute") + F.col("k") * F.lit(step_minutes),
                                 F.lit(MINUTES_PER_DAY)).cast("int"))
-    lookup = minute_lookup(models, tiling, fraction=_minute_fraction)
+    lookup = materialize(minute_lookup(tile_models, fraction=_minute_fraction))
     return ahead.join(F.broadcast(lookup), ["tile", "minute_of_day"]).select(
         "request_id", F.col("k").cast("int").alias("k"),
         _minute_fraction(F.col("minute_of_day")).alias("day_fraction"), "score", "expected_count")
@@ -150,7 +159,7 @@ def availability_outlook(requests: DataFrame, models: DataFrame, horizon_steps:
 
 def forecast_map(models: DataFrame, tiling: Tiling = TILING, layers=LAYERS) -> DataFrame:
     """Score and expected vehicles at each full hour of the day for every tile with a usable model."""
-    tm = latest_tile_models(models, tiling.n_tiles, layers).where(F.col("usable"))
+    tm = current_tile_models(models, tiling, layers).where(F.col("usable"))
     hours = tm.select("tile", "x_min", "x_max", "y_min", "y_max").withColumn(
         "hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn(
         "day_fraction", F.col("hour").cast("double") / 24.0)

@@ -57,7 +57,10 @@ def _tree(max_depth: int, max_bins: int, seed: int) -> DecisionTreeRegressor:
 def fit_profile_tree(split: DataFrame, max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DataFrame:
     """One regression tree (weekday categorical) and its predictions for every test row."""
     data = _ml_frame(split).cache()
-    model = _tree(max_depth, max_bins, seed).fit(data.where(F.col("side") == "train"))
+    try:
+        model = _tree(max_depth, max_bins, seed).fit(data.where(F.col("side") == "train"))
+    finally:
+        data.unpersist()
     return model.transform(data.where(F.col("side") == "test")).select(
         "minute_of_day", "weekday", "label", "prediction")
 
@@ -69,8 +72,12 @@ def tree_sweep(split: DataFrame, depths=(5, 6, 7), max_bins: int = 32, seed: int
     test = data.where(F.col("side") == "test")
     est = _tree(depths[0], max_bins, seed)
     grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
+    try:
+        fitted = list(est.fitMultiple(train, grid))
+    finally:
+        data.unpersist()
     rows = []
-    for index, model in est.fitMultiple(train, grid):
+    for index, model in fitted:
         depth = grid[index][est.maxDepth]
         mse = (model.transform(test)
                .agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators import profile as prof
 from fleetcast.operators import regress
+from fleetcast.session import materialize
 from fleetcast.sources.tables import read_table
 
 
@@ -60,7 +61,8 @@ def heatmap_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return regress.profile_split(prof.busiest_cell_weekly_profile(_sightings(spark, root)), seed)
+    # The split has at most 10,080 rows; computing it once lets every fit and metric read it.
+    return materialize(regress.profile_split(prof.busiest_cell_weekly_profile(_sightings(spark, root)), seed))
 
 
 def labelled_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +72,7 @@ def labelled_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Deterministic 80/20 split of the busiest cell's profile."""
-    return _split(spark, root, seed)
+    return regress.profile_split(prof.busiest_cell_weekly_profile(_sightings(spark, root)), seed)
 
 
 def fit_profile_tree(spark: SparkSession, root: str, max_depth: int = 5, max_bins: int = 32) -> DataFrame:

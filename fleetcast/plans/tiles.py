@@ -75,7 +75,7 @@ def tukey_fences(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_tukey_fences(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
     """Sketch-based Tukey hinges and fences of per-snapshot tile counts."""
-    return prepare.approx_tukey_fences(regions.tile_snapshot_counts(_sightings(spark, root)),
+    return prepare.approx_tukey_fences(materialize(regions.tile_snapshot_counts(_sightings(spark, root))),
                                        relative_error=relative_error)
 
 

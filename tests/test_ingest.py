@@ -46,11 +46,13 @@ def test_classification_of_documents(spark):
     t = dt.datetime(2016, 6, 21, 19, 14, 50)
     assert loaded == [(1, t, "+08:00", 103.6, 1.2), (1, t, "+08:00", 103.6, 1.2), (1, t, "+08:00", 104.0, 1.0),
                       (5, t, "Z", 103.7, 1.3), (9, t, "+08:00", 103.8, 1.4)]
-    rejected = {(r.doc_id, r.outcome) for r in classified.where(F.col("outcome") != "loaded").collect()}
+    rejected = {(r.doc_id, r.level) for r in snapshots.rejects(classified).collect()}
     assert rejected == {(6, "feature"), (7, "document"), (8, "feature"), (9, "point"), (10, "feature"),
                         (11, "document"), (12, "point")}
-    reasons = [r.reason for r in classified.where(F.col("outcome") != "loaded").collect()]
-    assert all(reasons)
+    assert all(r.reason for r in snapshots.rejects(classified).collect())
+    empty = {r.doc_id for r in classified.where(F.col("outcome") == "empty").collect()}
+    assert empty == {2, 3, 4}
+    assert {r.doc_id for r in classified.select("doc_id").distinct().collect()} == {i for i, _ in DOCS}
 
 
 def test_flatten_keeps_duplicates_and_ignores_third_number(spark):
