@@ -5,15 +5,17 @@ unit of the next layer the weights hold its bias, then one weight per unit of
 the previous layer, in order; units are taken in order, layer after layer.
 Hidden units apply the logistic function, the output unit is linear.
 
-Two implementations of the same function live here: Column expressions,
-used for scoring inside Spark's generated code, and NumPy, used while
-fitting inside grouped pandas functions.
+The forward pass and its gradient are NumPy code run inside grouped pandas
+functions, for fitting and for scoring alike, so both use one definition.
+An unrolled Column-expression version was measured about 20 times slower
+under whole-stage code generation (its fused method is too large for the
+JIT), and network inputs here are few per region, so it is not offered.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LAYERS = (1, 15, 10, 5, 1)
@@ -37,42 +39,6 @@ def usable(layers_col="layers", weights_col="weights", layers=LAYERS) -> Column:
     )
 
 
-def with_network_output(df: DataFrame, weights_col: str, inputs: dict[str, Column | str],
-                        layers=LAYERS) -> DataFrame:
-    """Add one output column per entry of ``inputs`` (name -> input x), evaluating the network.
-
-    The layers are unrolled into plain arithmetic, one projection per layer,
-    so the whole pass stays in whole-stage generated code.
-    """
-    if layers[0] != 1 or layers[-1] != 1:
-        raise ValueError("only scalar-in, scalar-out networks are supported")
-    w = F.col(weights_col)
-    tmp = "__nn"
-    out = df
-    for name, x in inputs.items():
-        xcol = F.col(x) if isinstance(x, str) else x
-        prev = [f"{tmp}_{name}_0_0"]
-        out = out.withColumn(prev[0], xcol.cast("double"))
-        offset = 0
-        for li in range(1, len(layers)):
-            n_in, n_out = layers[li - 1], layers[li]
-            last = li == len(layers) - 1
-            cur = []
-            cols = {}
-            for j in range(n_out):
-                base = offset + j * (n_in + 1)
-                z = F.get(w, base)
-                for i in range(n_in):
-                    z = z + F.get(w, base + 1 + i) * F.col(prev[i])
-                cname = name if last else f"{tmp}_{name}_{li}_{j}"
-                cols[cname] = z if last else 1.0 / (1.0 + F.exp(-z))
-                cur.append(cname)
-            out = out.withColumns(cols)
-            offset += n_out * (n_in + 1)
-            prev = cur
-    return out.drop(*[c for c in out.columns if c.startswith(tmp + "_")])
-
-
 # ---------------------------------------------------------------- NumPy side
 
 def unpack(weights: np.ndarray, layers=LAYERS) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -197,13 +197,17 @@ def test_fit_beats_mean_on_planted_curves(spark):
         assert np.mean((ys - fitted) ** 2) < 0.5 * np.var(ys)
 
 
-def test_column_forward_pass_matches_numpy(spark):
+def test_evaluate_network_matches_numpy(spark):
     rng = np.random.default_rng(7)
-    w = rng.standard_normal(251).tolist()
-    xs = [0.0, 0.25, 0.5, 1.0, -0.3]
-    df = spark.createDataFrame([(w, x) for x in xs], "weights array<double>, x double")
-    got = [r.f for r in network.with_network_output(df, "weights", {"f": "x"}).collect()]
-    assert np.allclose(got, network.forward(np.array(w), np.array(xs)), rtol=1e-12)
+    w = {1: rng.standard_normal(251).tolist(), 2: rng.standard_normal(251).tolist()}
+    models = spark.createDataFrame([(k, v) for k, v in w.items()], "tile int, weights array<double>")
+    xs = [0.0, 0.25, 0.5, 1.0, -0.3, 0.25]
+    points = spark.createDataFrame([(k, x) for k in (1, 2, 3) for x in xs], "tile int, x double")
+    got = {(r.tile, r.x): r.value for r in curves.evaluate_network(models, points).collect()}
+    assert len(got) == 10
+    for k in (1, 2):
+        expect = network.forward(np.array(w[k]), np.array(xs))
+        assert np.allclose([got[(k, x)] for x in xs], expect, rtol=1e-12)
 
 
 def test_fit_tile_curves_laws(spark):
