@@ -15,23 +15,28 @@ from fleetcast.functions.grid import SERVICE_AREA, TILING, ServiceArea, Tiling,
 from fleetcast.functions.network import LAYERS
 from fleetcast.operators.curves import evaluate_network
 from fleetcast.session import materialize
-from fleetcast.functions.requests import request_parts
+from fleetcast.functions.requests import PARTS, with_request_parts
 from fleetcast.sources.models import latest_models, latest_tile_models
 
 
-def parse_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_requests(requests: DataFrame, dedupe: bool = True, area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """One row per request_id: parsed flag, day fraction, lon and lat (plus hour, minute, received_at).
 
     Rows sharing a request_id are retried copies (equal rows), so a plain
     ``distinct`` collapses them with a hash aggregate.
     """
     src = requests.select("request_id", "received_at", "request").distinct() if dedupe else requests
-    parts = request_parts("request")
-    return src.select("request_id", "received_at", *[v.alias(k) for k, v in parts.items()])
+    return with_request_parts(src, "request", area).select("request_id", "received_at", *PARTS)
 
 
 def service_area_flags(parsed: DataFrame, area: ServiceArea = SERVICE_AREA) -> DataFrame:
-    """in_area true inside the area (edges included), false outside, null when not parsed."""
+    """in_area true inside the area (edges included), false outside, null when not parsed.
+
+    :func:`parse_requests` computes the flag while parsing; other parsed
+    tables get it from their lon and lat.
+    """
+    if "in_area" in parsed.columns:
+        return parsed
     return parsed.withColumn("in_area", F.when(F.col("parsed"), in_service_area("lon", "lat", area)))
 
 
@@ -108,7 +113,7 @@ def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling
                          area: ServiceArea = SERVICE_AREA, dedupe: bool = True, keep=()) -> DataFrame:
     """Score every request: status ok, out_of_area, no_model or bad_request; -1 when not ok."""
     tile_models = current_tile_models(models, tiling)
-    routed = route(parse_requests(requests, dedupe), tile_models, tiling, area).withColumn(
+    routed = route(parse_requests(requests, dedupe, area), tile_models, tiling, area).withColumn(
         "minute_of_day", (F.col("hour") * 60 + F.col("minute")).cast("int"))
     status = (
         F.when(~F.col("parsed"), F.lit("bad_request"))
@@ -129,7 +134,7 @@ def predict_availability(requests: DataFrame, models: DataFrame, tiling: Tiling
 def request_models(requests: DataFrame, models: DataFrame, tiling: Tiling = TILING,
                    area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """For each in-area request: its tile and the key and save time of that tile's latest model."""
-    routed = route(parse_requests(requests), current_tile_models(models, tiling), tiling, area)
+    routed = route(parse_requests(requests, area=area), current_tile_models(models, tiling), tiling, area)
     return routed.where(F.col("in_area")).select(
         "request_id", "tile", F.col("m_key").alias("model_key"), F.col("m_saved_at").alias("saved_at"))
 
@@ -146,7 +151,7 @@ def availability_outlook(requests: DataFrame, models: DataFrame, horizon_steps:
                          step_minutes: int = 10, tiling: Tiling = TILING, area: ServiceArea = SERVICE_AREA) -> DataFrame:
     """For each ok request, score and expected count now and every ``step_minutes`` ahead."""
     tile_models = current_tile_models(models, tiling)
-    routed = route(parse_requests(requests), tile_models, tiling, area)
+    routed = route(parse_requests(requests, area=area), tile_models, tiling, area)
     ok = routed.where(F.col("parsed") & F.col("in_area") & F.coalesce(F.col("m_usable"), F.lit(False)))
     ahead = ok.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(horizon_steps)))).withColumn(
         "minute_of_day", F.pmod(F.col("hour") * 60 + F.col("minute") + F.col("k") * F.lit(step_minutes),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions import grid, times
-from fleetcast.functions.requests import request_parts
+from fleetcast.functions.requests import with_request_parts
 from fleetcast.operators import profile, regions
 
 
@@ -110,8 +110,7 @@ def test_iso_timestamp_split(spark):
 ])
 def test_request_parsing(spark, request_text, parsed, fraction, lon, lat):
     df = spark.createDataFrame([(request_text,)], "request string")
-    parts = request_parts("request")
-    r = df.select(*[v.alias(k) for k, v in parts.items()]).first()
+    r = with_request_parts(df, "request").first()
     assert r.parsed is parsed
     if parsed:
         assert r.day_fraction == pytest.approx(fraction)
