@@ -24,36 +24,48 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     A valid line has exactly four comma-separated fields; ts is exactly
     yyyy-MM-dd HH:mm:ss and a real calendar time; tz is non-empty and at most
     six characters; lon and lat are plain decimals (optional sign and
-    fraction, no exponent, quotes or spaces, not NaN). Values are taken as written.
+    fraction, no exponent, quotes or spaces, not NaN). Values are taken as
+    written. Each rule is one boolean column of its own projection, so a
+    filter on ``status`` pushed below them evaluates every rule once.
     """
     text = strip_carriage_return(F.col(line))
-    fields = F.split(F.col("__text"), ",", -1)
-    ts_text, tz_text = F.get(fields, 0), F.get(fields, 1)
-    lon_text, lat_text = F.get(fields, 2), F.get(fields, 3)
-    ts = F.when(ts_text.rlike(WALL_CLOCK_PATTERN), ts_text.try_cast("timestamp_ntz"))
+    fields = F.split(text, ",", -1)
+    parts = lines.withColumns({
+        "__empty": text == "",
+        "__n": F.size(fields),
+        "__ts_t": F.get(fields, 0), "__tz_t": F.get(fields, 1),
+        "__lon_t": F.get(fields, 2), "__lat_t": F.get(fields, 3),
+    })
+    rules = parts.withColumns({
+        "__ts_fmt": F.col("__ts_t").rlike(WALL_CLOCK_PATTERN),
+        "__ts_v": F.col("__ts_t").try_cast("timestamp_ntz"),
+        "__tz_len": F.length("__tz_t"),
+        "__lon_ok": F.col("__lon_t").rlike(PLAIN_DECIMAL),
+        "__lat_ok": F.col("__lat_t").rlike(PLAIN_DECIMAL),
+    })
     reason = (
-        F.when(F.size(fields) != 4, F.concat(F.lit("expected 4 fields, found "), F.size(fields).cast("string")))
-        .when(~ts_text.rlike(WALL_CLOCK_PATTERN), F.lit("ts is not yyyy-MM-dd HH:mm:ss"))
-        .when(ts.isNull(), F.lit("ts is not a real calendar time"))
-        .when(F.length(tz_text) == 0, F.lit("tz is empty"))
-        .when(F.length(tz_text) > MAX_TZ_LENGTH, F.lit("tz is longer than 6 characters"))
-        .when(~lon_text.rlike(PLAIN_DECIMAL), F.lit("lon is not a plain decimal number"))
-        .when(~lat_text.rlike(PLAIN_DECIMAL), F.lit("lat is not a plain decimal number"))
+        F.when(F.col("__n") != 4, F.concat(F.lit("expected 4 fields, found "), F.col("__n").cast("string")))
+        .when(~F.col("__ts_fmt"), F.lit("ts is not yyyy-MM-dd HH:mm:ss"))
+        .when(F.col("__ts_v").isNull(), F.lit("ts is not a real calendar time"))
+        .when(F.col("__tz_len") == 0, F.lit("tz is empty"))
+        .when(F.col("__tz_len") > MAX_TZ_LENGTH, F.lit("tz is longer than 6 characters"))
+        .when(~F.col("__lon_ok"), F.lit("lon is not a plain decimal number"))
+        .when(~F.col("__lat_ok"), F.lit("lat is not a plain decimal number"))
     )
-    status = F.when(F.col("__text") == "", F.lit("empty")).when(F.col("__reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    judged = rules.withColumn("__reason", F.when(~F.col("__empty"), reason)).withColumn(
+        "status",
+        F.when(F.col("__empty"), F.lit("empty")).when(F.col("__reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
     valid = F.col("status") == "valid"
     return (
-        lines.withColumn("__text", text)
-        .withColumn("__reason", reason)
-        .withColumn("status", status)
-        .withColumns({
-            "reason": F.when(F.col("status") == "rejected", F.col("__reason")),
-            "ts": F.when(valid, ts),
-            "tz": F.when(valid, tz_text),
-            "lon": F.when(valid, lon_text.cast("double")),
-            "lat": F.when(valid, lat_text.cast("double")),
+        judged.withColumns({
+            "reason": F.col("__reason"),
+            "ts": F.when(valid, F.col("__ts_v")),
+            "tz": F.when(valid, F.col("__tz_t")),
+            "lon": F.when(valid, F.col("__lon_t").cast("double")),
+            "lat": F.when(valid, F.col("__lat_t").cast("double")),
         })
-        .drop("__text", "__reason")
+        .drop("__empty", "__n", "__ts_t", "__tz_t", "__lon_t", "__lat_t", "__ts_fmt", "__ts_v", "__tz_len",
+              "__lon_ok", "__lat_ok", "__reason")
     )
 
 
