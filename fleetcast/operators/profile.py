@@ -25,6 +25,16 @@ def add_time_and_cell(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataF
     })
 
 
+def preview(df: DataFrame, keys, n: int = 3) -> tuple:
+    """A stage's schema and its first ``n`` rows by ``keys``, for inspecting a pipeline step.
+
+    The rows come from a top-n (``orderBy(...).limit(n)``), so only n rows
+    per task and n rows in total reach the driver.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.schema, df.orderBy(*keys).limit(n).collect()
+
+
 def cell_sightings(sightings: DataFrame, cell: int, grid: FineGrid = FINE_GRID) -> DataFrame:
     """Sightings whose fine cell equals ``cell``."""
     return sightings.where(fine_cell("lon", "lat", grid) == F.lit(cell))

@@ -117,3 +117,10 @@ def test_request_parsing(spark, request_text, parsed, fraction, lon, lat):
         assert (r.lon, r.lat) == (lon, lat)
     else:
         assert (r.day_fraction, r.lon, r.lat) == (None, None, None)
+
+
+def test_preview_gives_schema_and_first_rows(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (5, "e")], "k int, v string")
+    schema, rows = profile.preview(df, "k")
+    assert [f.name for f in schema.fields] == ["k", "v"]
+    assert [r.k for r in rows] == [1, 2, 3]
