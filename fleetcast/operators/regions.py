@@ -235,3 +235,27 @@ def queue_positions(sightings: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("n"), "lon", "lat")).cast("int").alias("rank"),
         "lon", "lat", "n", (F.col("n") / total).alias("share"))
+
+
+def tile_weekly_profile(sightings: DataFrame, slot_minutes: int = 10, tiling: Tiling = TILING,
+                        area: ServiceArea = SERVICE_AREA) -> DataFrame:
+    """Per tile and ``slot_minutes`` slot of the week: vehicles seen, snapshots in the slot and
+    their ratio, summed over all weeks -- the typical availability of each tile through the week.
+
+    Sightings are reduced once to counts per (tile or out-of-area, snapshot);
+    the per-slot sums and the snapshot counts per slot (over all snapshots,
+    with or without vehicles in the tile) both come from that reduction.
+    """
+    inside = F.coalesce(in_service_area("lon", "lat", area), F.lit(False))
+    reduced = materialize(
+        sightings.select(F.when(inside, coarse_tile("lon", "lat", tiling)).alias("tile"), "ts")
+        .groupBy("tile", "ts").agg(F.count(F.lit(1)).alias("n")))
+    slot = (F.floor((F.hour("ts") * 60 + F.minute("ts")) / F.lit(slot_minutes)) * slot_minutes).cast("int")
+    keyed = reduced.withColumns({"weekday": F.weekday("ts").cast("int"), "slot_start_minute": slot})
+    counts = keyed.where(F.col("tile").isNotNull()).groupBy("tile", "weekday", "slot_start_minute").agg(
+        F.sum("n").alias("n"))
+    snaps = keyed.groupBy("weekday", "slot_start_minute").agg(F.count_distinct("ts").alias("snapshots"))
+    # One row per slot of the week (at most 7 x 1440 / slot_minutes), so broadcasting it is safe.
+    return counts.join(F.broadcast(snaps), ["weekday", "slot_start_minute"]).select(
+        "tile", "weekday", "slot_start_minute", "n", "snapshots",
+        (F.col("n") / F.col("snapshots")).alias("avg_per_snapshot"))

@@ -134,6 +134,11 @@ def queue_positions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return regions.queue_positions(_sightings(spark, root), k)
 
 
+def tile_weekly_profile(spark: SparkSession, root: str, slot_minutes: int = 10) -> DataFrame:
+    """Average vehicles per snapshot in each tile at each slot of the week."""
+    return regions.tile_weekly_profile(_sightings(spark, root), slot_minutes)
+
+
 def current_availability(spark: SparkSession, root: str) -> DataFrame:
     """Latest count per tile beside the latest snapshot overall."""
     return regions.current_availability(_sightings(spark, root))
@@ -296,3 +301,12 @@ SELECT row_number() OVER (ORDER BY n DESC, lon, lat)::INT AS rank, lon, lat, n,
 FROM (SELECT lon, lat, count(*)::BIGINT AS n FROM sightings GROUP BY 1, 2)
 ORDER BY n DESC, lon, lat LIMIT 10
 """
+
+TILE_WEEKLY_PROFILE_SQL = f"""
+WITH r AS (SELECT CASE WHEN {_IN_AREA} THEN {_TILE} END AS tile, ts, count(*) AS n FROM sightings GROUP BY 1, 2),
+k AS (SELECT *, (isodow(ts) - 1)::INT AS weekday, (floor((hour(ts) * 60 + minute(ts)) / 10) * 10)::INT AS slot_start_minute FROM r),
+c AS (SELECT tile, weekday, slot_start_minute, sum(n)::BIGINT AS n FROM k WHERE tile IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT weekday, slot_start_minute, count(DISTINCT ts)::BIGINT AS snapshots FROM k GROUP BY 1, 2)
+SELECT c.tile, c.weekday, c.slot_start_minute, c.n, s.snapshots, c.n / s.snapshots AS avg_per_snapshot
+FROM c JOIN s USING (weekday, slot_start_minute)
+"""
