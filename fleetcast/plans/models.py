@@ -157,7 +157,7 @@ def availability_outlook(spark: SparkSession, root: str, horizon_steps: int = 12
     return predict.availability_outlook(_requests(spark, root), _models(spark, root), horizon_steps, step_minutes)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by the
 # tests to check the jobs above.
 
 _USABLE = "(layers = [1, 15, 10, 5, 1] AND len(weights) = 251 AND len(list_filter(weights, lambda v: v IS NOT NULL)) = 251)"

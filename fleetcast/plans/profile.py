@@ -105,7 +105,7 @@ def profile_linear_sweep(spark: SparkSession, root: str, params=((50, 1e-11),))
     return regress.linear_sweep(_split(spark, root), params)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by the
 # tests to check the jobs above. Casts mirror Spark: truncation to INT via trunc().
 
 _CELL = "(20 * trunc((lat - 1.23377e0) / 2e-2) + trunc((lon - 103.61368e0) / 2e-2))::INT"

@@ -144,7 +144,7 @@ def current_availability(spark: SparkSession, root: str) -> DataFrame:
     return regions.current_availability(_sightings(spark, root))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names), used by the
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by the
 # tests to check the jobs above.
 
 _IN_AREA = "(lon BETWEEN 103.61323e0 AND 104.01696e0 AND lat BETWEEN 1.23348e0 AND 1.46993e0)"

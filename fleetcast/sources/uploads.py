@@ -1,5 +1,5 @@
 """Headerless CSV upload lines ``ts,tz,lon,lat`` and their validation against the
-sightings table contract, plus CSV export and import of sightings."""
+sightings table rules, plus CSV export and import of sightings."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Bag comparison of a Spark result with reference rows, with a tolerance on doubles."""
+"""Bag comparison of a Spark result with expected rows, with a tolerance on doubles."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def assert_same_bag(spark_rows, ref_rows, tol=1e-9, label=""):
     """Assert two row collections are equal as bags (order ignored, multiplicity kept)."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_key)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} reference rows"
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} expected rows"
     for i, (x, y) in enumerate(zip(a, b)):
         assert len(x) == len(y), f"{label}: column count differs"
         for j, (u, v) in enumerate(zip(x, y)):

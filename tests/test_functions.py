@@ -82,7 +82,7 @@ def test_features_ignore_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     out = []
     try:
-        for zone in ("UTC", "America/New_York", "Asia/Singapore"):
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             out.append(tuple(profile.add_time_and_cell(df).first()))
     finally:

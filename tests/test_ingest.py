@@ -86,7 +86,7 @@ def test_ingest_report_counts_add_up(spark):
     assert by_id[8].n_rejected_features == 1
 
 
-# Upload lines made up for the test, one per rule of the table contract.
+# Upload lines made up for the test, one per rule of the sightings table schema.
 LINES = [
     ("2025-03-31 00:00:49,+08:00,103.84493,1.42375", "valid"),
     ("2025-03-31 00:00:49,+08:00,103.84493,1.42375\r", "valid"),
