@@ -238,3 +238,17 @@ def test_train_all_tiles_rmse_equals_stored_weights_error(spark):
     for r in summary:
         assert r.model_key == f"grid{r.tile}" and r.n_kept == counts[r.tile]
         assert r.train_rmse == pytest.approx(math.sqrt(2 * fits[r.tile].error / counts[r.tile]), rel=1e-9)
+
+
+def test_train_named_regions_follow_box_support(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    summary = {r.region: r for r in model_jobs.train_named_regions(spark, folder, min_snapshots=300).collect()}
+    frame = tile_jobs.region_training_frame(spark, folder, min_snapshots=300)
+    kept = {r.region: r["count"] for r in frame.groupBy("region").count().collect()}
+    series = tile_jobs.region_availability_series(spark, folder)
+    support = {r.region: r["count"] for r in series.groupBy("region").count().collect()}
+    assert summary and set(summary) == set(kept) == {k for k, v in support.items() if v >= 300}
+    assert "inverted" not in summary and "no_east_edge" not in summary and "offshore" not in summary
+    for region, r in summary.items():
+        assert r.tile is None and r.n_kept == kept[region] and r.n_snapshots == support[region]
+        assert 0 <= r.train_rmse < 1
