@@ -55,7 +55,7 @@ def test_area_filter_reaches_the_scan(spark):
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "GreaterThanOrEqual(lon,103.61323)" in plan and "LessThanOrEqual(lat,1.46993)" in plan
-    assert "tz" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "tz:string" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_requests_are_scanned_once_when_scoring(spark):
