@@ -53,11 +53,15 @@ def score_points(points: DataFrame, models: DataFrame, day_fraction: str = "day_
     expected count is null when x_max equals x_min.
     """
     pts = points.withColumn("__xin", _expected_count_input(F.col(day_fraction)))
-    s = evaluate_network(models, pts.select("tile", F.col(day_fraction).alias("x")), "tile", "x", "score", layers)
-    e = evaluate_network(models, pts.select("tile", F.col("__xin").alias("x")), "tile", "x", "__fx", layers)
+    inputs = pts.select("tile", F.col(day_fraction).alias("x")).unionByName(
+        pts.select("tile", F.col("__xin").alias("x")))
+    # One evaluation over both inputs; at most n_tiles x 2 x 1440 values, broadcast back twice.
+    values = F.broadcast(evaluate_network(models, inputs, "tile", "x", "__f", layers))
+    s = values.select("tile", F.col("x").alias(day_fraction), F.col("__f").alias("score"))
+    e = values.select("tile", F.col("x").alias("__xin"), F.col("__f").alias("__fx"))
     return (
-        pts.join(F.broadcast(s.withColumnRenamed("x", day_fraction)), ["tile", day_fraction], "left")
-        .join(F.broadcast(e.withColumnRenamed("x", "__xin")), ["tile", "__xin"], "left")
+        pts.join(s, ["tile", day_fraction], "left")
+        .join(e, ["tile", "__xin"], "left")
         .withColumn("expected_count", F.when(F.col("__xin").isNotNull(),
                                              F.col("y_min") + (F.col("y_max") - F.col("y_min")) * F.col("__fx")))
         .drop("__xin", "__fx")
