@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.regions import support
-from fleetcast.session import materialize
+from fleetcast.session import broadcast_if_small, materialize
 
 FENCE_FACTOR = 1.5
 
@@ -80,11 +80,11 @@ def approx_tukey_fences(series: DataFrame, key: str = "tile", value: str = "n",
 def drop_outliers(series: DataFrame, fences: DataFrame, key: str = "tile", value: str = "n") -> DataFrame:
     """Keep rows whose value lies within their key's fences; a value on a fence stays.
 
-    ``fences`` has one row per key, so it is broadcast to the series.
+    ``fences`` has one row per key; it is broadcast to the series after a size check.
     """
-    f = fences.select(key, "lower_fence", "upper_fence")
+    f = broadcast_if_small(fences.select(key, "lower_fence", "upper_fence"))
     return (
-        series.join(F.broadcast(f), key)
+        series.join(f, key)
         .where((F.col(value) >= F.col("lower_fence")) & (F.col(value) <= F.col("upper_fence")))
         .drop("lower_fence", "upper_fence")
     )
@@ -123,8 +123,8 @@ def training_frame(series: DataFrame, key: str = "tile", min_snapshots: int = 10
     gate, fences, outlier removal and scaling do not each recompute it.
     """
     series = materialize(series)
-    gate = support(series, key, min_snapshots).where(F.col("passes")).select(key)
-    gated = series.join(F.broadcast(gate), key, "left_semi")
+    gate = broadcast_if_small(support(series, key, min_snapshots).where(F.col("passes")).select(key))
+    gated = series.join(gate, key, "left_semi")
     f = tukey_fences(gated, key) if fences == "exact" else approx_tukey_fences(gated, key, relative_error=relative_error)
     kept = drop_outliers(gated, f, key)
     return minmax_scaled_series(kept, key)

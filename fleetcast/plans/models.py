@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.grid import TILING, tiling_struct
 from fleetcast.operators import curves, predict, prepare, regions
 from fleetcast.plans import tiles
-from fleetcast.session import new_run_dir
+from fleetcast.session import broadcast_if_small, new_run_dir
 from fleetcast.sources import models as store
 from fleetcast.sources.tables import read_table
 
@@ -102,7 +102,8 @@ def box_fitted_curves(spark: SparkSession, root: str, min_snapshots: int = 1000)
     box_models = latest.where(F.col("usable") & F.col("tile").isNull()).select(
         F.col("model_key").alias("region"), "weights")
     fitted = curves.fitted_curves(frame, box_models, "region")
-    return fitted.join(F.broadcast(curves.rmse_by_key(fitted, "region").select("region", "train_rmse")), "region").select(
+    rmse = broadcast_if_small(curves.rmse_by_key(fitted, "region").select("region", "train_rmse"))
+    return fitted.join(rmse, "region").select(
         "region", "ts", "x", "y", "fitted", "train_rmse")
 
 

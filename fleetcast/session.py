@@ -97,3 +97,19 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest number of rows of a per-key side table that is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS):
+    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
+
+    For per-key tables (fences, bounds, fitted values) whose key set comes
+    from user data, such as named regions; beyond the limit the join is left
+    to a shuffle, which adaptive execution can still split when keys are hot.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
