@@ -1,9 +1,11 @@
 """Scoring of availability requests with the stored per-tile networks.
 
-A request is parsed, checked against the service area, routed to its tile,
-joined to that tile's latest stored model (at most one row per tile, so the
-model side is broadcast) and evaluated by the network as plain Column
-arithmetic. The same plan serves a batch table or a stream of requests.
+A request is parsed, checked against the service area and routed to its
+tile. Its answer depends only on the tile and the minute of the day, so the
+networks are evaluated once per (tile, minute) -- at most 45 x 1440 rows,
+computed once per model table -- and each request is answered by broadcast
+hash joins to the latest model per tile and to that lookup. The same plan
+serves a batch table or a stream of requests.
 """
 
 from __future__ import annotations
