@@ -64,3 +64,28 @@ def iso_offset(text) -> Column:
 def split_iso_timestamp(text) -> tuple[Column, Column]:
     """Split ISO text into (wall-clock TIMESTAMP_NTZ, offset text) with no zone conversion."""
     return parse_wall_clock(iso_wall_clock(text)), iso_offset(text)
+
+
+def wall_clock_seconds(ts="ts") -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a wall-clock time, with no zone involved.
+
+    Differences of these values are true wall-clock durations whatever the
+    session time zone (Spark's own timestamp differences and truncation pass
+    through the session zone and shift times that fall in a daylight-saving gap).
+    """
+    ts = _c(ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86400
+            + F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60 + F.second(ts).cast("long"))
+
+
+def hour_start(ts="ts") -> Column:
+    """The wall-clock hour a time falls in, as TIMESTAMP_NTZ, with no zone involved."""
+    ts = _c(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def format_wall_clock(ts="ts") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall-clock time, with no zone involved."""
+    ts = _c(ts)
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.second(ts))

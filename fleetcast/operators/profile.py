@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import FINE_GRID, FineGrid, fine_cell, fine_col, fine_row
-from fleetcast.functions.times import minute_of_day, weekday_monday0
+from fleetcast.functions.times import hour_start, minute_of_day, weekday_monday0
 from fleetcast.session import materialize
 
 
@@ -128,7 +128,7 @@ def heatmap_history(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFra
     """
     base = materialize(
         sightings.select(
-            F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"),
+            hour_start("ts").alias("window_start"),
             "ts",
             fine_cell("lon", "lat", grid).alias("cell"),
         ).groupBy("window_start", "cell", "ts").agg(F.count(F.lit(1)).alias("k"))

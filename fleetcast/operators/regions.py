@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import (
     SERVICE_AREA, TILING, ServiceArea, Tiling, coarse_tile, in_service_area, out_of_area_kind, strictly_inside)
-from fleetcast.functions.times import day_fraction, hour_of_day, weekday_sunday1
+from fleetcast.functions.times import day_fraction, hour_of_day, wall_clock_seconds, weekday_sunday1
 from fleetcast.session import materialize
 
 # Largest number of exploded (box, bucket) rows that is broadcast to every task.
@@ -194,7 +194,7 @@ def snapshot_gaps(sightings: DataFrame, max_gap_minutes: float = 15.0, period_mi
     )
     pairs = within.where(F.col("prev").isNotNull()).select("ts", "prev").unionByName(
         across.where(F.col("prev").isNotNull()))
-    d = F.timestamp_diff("SECOND", F.col("prev"), F.col("ts"))
+    d = wall_clock_seconds("ts") - wall_clock_seconds("prev")
     return pairs.where(d > F.lit(max_gap_minutes * 60)).select(
         F.col("prev").alias("gap_start"), F.col("ts").alias("gap_end"),
         (F.floor(d / F.lit(period_minutes * 60) + 0.5) - 1).cast("long").alias("missing"),

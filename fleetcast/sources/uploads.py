@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.times import WALL_CLOCK_PATTERN
+from fleetcast.functions.times import WALL_CLOCK_PATTERN, format_wall_clock
 from fleetcast.sources.tables import SIGHTINGS_SCHEMA
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -82,7 +82,7 @@ def sightings_csv_lines(sightings: DataFrame) -> DataFrame:
         return F.when(s.contains("E"), expanded).otherwise(s)
 
     return sightings.select(F.concat_ws(
-        ",", F.date_format("ts", "yyyy-MM-dd HH:mm:ss"), F.col("tz"), plain(F.col("lon")), plain(F.col("lat"))
+        ",", format_wall_clock("ts"), F.col("tz"), plain(F.col("lon")), plain(F.col("lat"))
     ).alias("value"))
 
 
