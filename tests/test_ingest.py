@@ -140,3 +140,17 @@ def test_csv_round_trip_with_awkward_numbers(spark):
     assert_same_bag(back.select("ts", "tz", "lon", "lat").collect(), rows, tol=0.0, label="csv")
     again = uploads.read_sightings_csv(spark, out)
     assert_same_bag(again.collect(), rows, tol=0.0, label="csv reader")
+
+
+def test_append_enforces_sightings_schema(spark):
+    from fleetcast.sources.sinks import append_sightings, read_sightings_by_date
+
+    t = dt.datetime(2025, 3, 3, 8, 0, 5)
+    # Rows made up for the test: one good row and one breaking each rule of the table.
+    rows = [(t, "+08:00", 103.8, 1.3), (None, "+08:00", 103.8, 1.3), (t, None, 103.8, 1.3),
+            (t, "+08:00:00", 103.8, 1.3), (t, "", 103.8, 1.3), (t, "Z", None, 1.3)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, tz string, lon double, lat double")
+    out = f"{new_run_dir(spark, 'test_append')}/sightings"
+    append_sightings(df, out)
+    back = read_sightings_by_date(spark, out).collect()
+    assert [(r.ts, r.tz, r.lon, r.lat, r.date) for r in back] == [(t, "+08:00", 103.8, 1.3, t.date())]
