@@ -24,7 +24,11 @@ TOLERANCE = 1e-3
 
 def word_cells(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per word of each text: the columns in ``keep`` and the word's hashed cell."""
-    words = F.explode(F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\v\f\r")), r"\s+"))
+    plain = F.col("text")
+    for blank in "\n\t\r":
+        plain = F.replace(plain, F.lit(blank), F.lit(" "))
+    # A single character splits several times faster than a pattern; empty words go afterwards.
+    words = F.explode(F.split(plain, " "))
     return docs.select(*keep, words.alias("word")).filter("word != ''").select(
         *keep, F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int").alias("cell"))
 
