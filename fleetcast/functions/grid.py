@@ -67,29 +67,34 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
 
+def _index(x: Column) -> Column:
+    """``x`` if it can be part of a cell number; null for positions hundreds of thousands of degrees away."""
+    return F.when(F.abs(x) < 1e8, x)
+
+
 def fine_row(lat="lat", grid: FineGrid = FINE_GRID) -> Column:
-    """Row index trunc((lat - lat0) / step), truncating toward zero; null for NaN."""
+    """Row index trunc((lat - lat0) / step), truncating toward zero; null for NaN and extreme values."""
     lat = _c(lat)
-    return F.when(_finite(lat), ((lat - F.lit(grid.lat0)) / F.lit(grid.step)).try_cast("int"))
+    return F.when(_finite(lat), _index((lat - F.lit(grid.lat0)) / F.lit(grid.step)).cast("int"))
 
 
 def fine_col(lon="lon", grid: FineGrid = FINE_GRID) -> Column:
-    """Column index trunc((lon - lon0) / step), truncating toward zero; null for NaN."""
+    """Column index trunc((lon - lon0) / step), truncating toward zero; null for NaN and extreme values."""
     lon = _c(lon)
-    return F.when(_finite(lon), ((lon - F.lit(grid.lon0)) / F.lit(grid.step)).try_cast("int"))
+    return F.when(_finite(lon), _index((lon - F.lit(grid.lon0)) / F.lit(grid.step)).cast("int"))
 
 
 def fine_cell(lon="lon", lat="lat", grid: FineGrid = FINE_GRID) -> Column:
     """Fine grid cell id with no bounds check: points outside the area still get ids."""
-    return (F.lit(grid.stride) * fine_row(lat, grid) + fine_col(lon, grid)).cast("int")
+    return (F.lit(grid.stride).cast("bigint") * fine_row(lat, grid) + fine_col(lon, grid)).try_cast("int")
 
 
 def coarse_tile(lon="lon", lat="lat", tiling: Tiling = TILING) -> Column:
-    """Serving tile id by floor; 0 to 44 inside the service area, any integer outside; null for NaN."""
+    """Serving tile id by floor; 0 to 44 inside the service area, any integer outside; null for NaN and extreme values."""
     lon, lat = _c(lon), _c(lat)
-    i = F.floor((lon - F.lit(tiling.lon_min)) / F.lit(tiling.step))
-    j = F.floor((lat - F.lit(tiling.lat_min)) / F.lit(tiling.step))
-    return F.when(_finite(lon) & _finite(lat), (F.lit(tiling.n_lat) * i + j).cast("int"))
+    i = F.floor(_index((lon - F.lit(tiling.lon_min)) / F.lit(tiling.step)))
+    j = F.floor(_index((lat - F.lit(tiling.lat_min)) / F.lit(tiling.step)))
+    return F.when(_finite(lon) & _finite(lat), (F.lit(tiling.n_lat) * i + j).try_cast("int"))
 
 
 def in_service_area(lon="lon", lat="lat", area: ServiceArea = SERVICE_AREA) -> Column:

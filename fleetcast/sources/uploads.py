@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from fleetcast.functions.times import WALL_CLOCK_PATTERN, format_wall_clock
 from fleetcast.sources.tables import SIGHTINGS_SCHEMA
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 MAX_TZ_LENGTH = 6
 
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -73,12 +73,16 @@ def sightings_csv_lines(sightings: DataFrame) -> DataFrame:
     """Format sightings as ``ts,tz,lon,lat`` text lines (no header, no quoting).
 
     Doubles are written in plain decimal notation that reads back as the same
-    double: the shortest round-trip text, expanded when it uses an exponent.
+    double: the shortest round-trip text, its own digits shifted when it uses an exponent.
     """
     def plain(c: Column) -> Column:
         s = c.cast("string")
-        expanded = F.regexp_replace(
-            F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
+        digits = F.regexp_replace(F.substring_index(s, "E", 1), r"[-.]", "")
+        exponent = F.substring_index(s, "E", -1).try_cast("int")
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0"))
+        large = F.concat(F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+        expanded = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.when(exponent < 0, small).otherwise(large))
         return F.when(s.contains("E"), expanded).otherwise(s)
 
     return sightings.select(F.concat_ws(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.operators import quality
 from fleetcast.plans import ingest
 from fleetcast.session import new_run_dir
 from fleetcast.sources import snapshots, uploads
+from fleetcast.sources.sinks import append_sightings, read_sightings_by_date
 from tests.compare import assert_same_bag
 from tests.conftest import data_root, duck_for
 
@@ -93,6 +95,8 @@ LINES = [
     ("2025-03-31 00:00:49,+08:00,-0.5,+1", "valid"),
     ("", "empty"),
     ("\r", "empty"),
+    ("2025-03-31 00:00:49,+08:00,103.8,1.4\r\r", "rejected"),
+    ("2025-03-31 00:00:49,+08:00,103.8,1.4\n", "rejected"),
     ("TIMESTAMP,TIMEZONE,LAT,LNG", "rejected"),
     ("2025-03-31T00:00:49,+08:00,103.8,1.4", "rejected"),
     ("2025-02-30 00:00:49,+08:00,103.8,1.4", "rejected"),
@@ -129,13 +133,15 @@ def test_csv_round_trip_with_awkward_numbers(spark):
     rows = [(dt.datetime(2025, 3, 3, 0, 0, 1), "+08:00", 1e-5, -0.0),
             (dt.datetime(2025, 3, 3, 0, 0, 1), "Z", 103.84493, 1.42375),
             (dt.datetime(2025, 3, 3, 0, 0, 1), "Z", 103.84493, 1.42375),
-            (dt.datetime(2025, 3, 3, 0, 0, 1), "+0800", 12345678.5, 0.1 + 0.2)]
+            (dt.datetime(2025, 3, 3, 0, 0, 1), "+0800", 12345678.5, 0.1 + 0.2),
+            (dt.datetime(2025, 3, 3, 0, 0, 1), "Z", 1.2345678901234567e-5, -1e21),
+            (dt.datetime(2025, 3, 3, 0, 0, 1), "Z", -9.87e-300, 1.7976931348623157e308)]
     df = spark.createDataFrame(rows, "ts timestamp_ntz, tz string, lon double, lat double")
     out = f"{new_run_dir(spark, 'test_csv')}/csv"
     uploads.write_sightings_csv(df, out)
     local = out[len("file:"):] if out.startswith("file:") else out
     raw = b"".join(open(os.path.join(local, f), "rb").read() for f in sorted(os.listdir(local)) if f.startswith("part-"))
-    assert raw.count(b"\r\n") == 4 and b"E" not in raw
+    assert raw.count(b"\r\n") == len(rows) and b"E" not in raw
     back = uploads.classify_lines(uploads.read_lines(spark, out)).where(F.col("status") == "valid")
     assert_same_bag(back.select("ts", "tz", "lon", "lat").collect(), rows, tol=0.0, label="csv")
     again = uploads.read_sightings_csv(spark, out)
@@ -143,14 +149,79 @@ def test_csv_round_trip_with_awkward_numbers(spark):
 
 
 def test_append_enforces_sightings_schema(spark):
-    from fleetcast.sources.sinks import append_sightings, read_sightings_by_date
-
     t = dt.datetime(2025, 3, 3, 8, 0, 5)
     # Rows made up for the test: one good row and one breaking each rule of the table.
     rows = [(t, "+08:00", 103.8, 1.3), (None, "+08:00", 103.8, 1.3), (t, None, 103.8, 1.3),
             (t, "+08:00:00", 103.8, 1.3), (t, "", 103.8, 1.3), (t, "Z", None, 1.3)]
     df = spark.createDataFrame(rows, "ts timestamp_ntz, tz string, lon double, lat double")
     out = f"{new_run_dir(spark, 'test_append')}/sightings"
-    append_sightings(df, out)
+    with pytest.raises(Exception, match="a sighting lacks a value"):
+        append_sightings(df, f"{out}_strict")
+    append_sightings(df, out, rejects_path=f"{out}_rejects")
+    assert spark.read.parquet(f"{out}_rejects").count() == len(rows) - 1
     back = read_sightings_by_date(spark, out).collect()
     assert [(r.ts, r.tz, r.lon, r.lat, r.date) for r in back] == [(t, "+08:00", 103.8, 1.3, t.date())]
+
+
+GOOD = ('{"properties": {"timestamp": "2016-06-21T19:14:50+08:00"}, "geometry": {"coordinates": [[103.6, 1.2], [103.7, 1.3]]}}')
+
+# Documents made up for the test: a good feature beside one with a fault, and payloads that are not one JSON object.
+FAULTY = [
+    ('{"features": [%s, "junk"]}' % GOOD, 2, 2, ["feature"]),
+    ('{"features": [%s, {"geometry": "text", "properties": "text"}]}' % GOOD, 2, 2, ["feature"]),
+    ('{"features": [%s, {"properties": {"timestamp": 20250403}, "geometry": {"coordinates": [[1, 2]]}}]}' % GOOD, 2, 2, ["feature"]),
+    (GOOD.join(['{"features": [', ']}']).replace("[103.7, 1.3]", '"[103.7, 1.3]"'), 1, 1, ["point"]),
+    ('{"features": [%s]} more' % GOOD, None, 0, ["document"]),
+    ('{"features": [%s]}, {}' % GOOD, None, 0, ["document"]),
+    ("{'features': []}", None, 0, ["document"]),
+]
+
+
+def test_one_bad_feature_does_not_lose_the_others(spark):
+    docs = spark.createDataFrame([(i, f"{i}.json", LANDED, row[0]) for i, row in enumerate(FAULTY)],
+                                 "doc_id bigint, file_name string, landed_at timestamp_ntz, payload string")
+    classified = snapshots.classify_points(docs)
+    loaded = {r.doc_id: r["count"] for r in classified.where("outcome = 'loaded'").groupBy("doc_id").count().collect()}
+    levels = {i: [] for i in range(len(FAULTY))}
+    for row in snapshots.rejects(classified).collect():
+        levels[row.doc_id].append(row.level)
+    decoded = {r.doc_id: r.n_features for r in snapshots.decode_documents(docs).collect()}
+    for i, (payload, n_features, n_loaded, rejected) in enumerate(FAULTY):
+        assert (decoded[i], loaded.get(i, 0), levels[i]) == (n_features, n_loaded, rejected), payload
+
+
+def test_batch_and_stream_share_the_sightings_table(spark):
+    from fleetcast.streaming import jobs
+
+    run = new_run_dir(spark, "test_shared_table")
+    docs = spark.createDataFrame([(1, "1.json", LANDED, '{"features": [%s]}' % GOOD)],
+                                 "doc_id bigint, file_name string, landed_at timestamp_ntz, payload string")
+
+    def stream():
+        landed = jobs.read_landed_docs(spark, f"{run}/landing")
+        jobs.run_to_end(jobs.stream_ingest_snapshot_docs(landed, f"{run}/sightings", f"{run}/rejects", f"{run}/checkpoints"))
+        return read_sightings_by_date(spark, f"{run}/sightings").count()
+
+    ingest.run_snapshot_ingest(docs, f"{run}/sightings", f"{run}/rejects")
+    docs.write.mode("append").parquet(f"{run}/landing")
+    assert stream() == 4
+    assert stream() == 4
+    docs.write.mode("append").parquet(f"{run}/landing")
+    assert stream() == 6
+    ingest.run_snapshot_ingest(docs, f"{run}/sightings", f"{run}/rejects")
+    assert read_sightings_by_date(spark, f"{run}/sightings").count() == 8
+
+
+def test_ingest_of_nothing_and_of_bad_documents_only(spark):
+    for name, rows in (("none", []), ("bad", [(1, "1.json", LANDED, "{")])):
+        run = new_run_dir(spark, f"test_{name}")
+        docs = spark.createDataFrame(rows, "doc_id bigint, file_name string, landed_at timestamp_ntz, payload string")
+        ingest.run_snapshot_ingest(docs, f"{run}/sightings", f"{run}/rejects")
+        assert read_sightings_by_date(spark, f"{run}/sightings").count() == 0
+
+
+def test_extreme_positions_get_no_cell(spark):
+    from fleetcast.functions.grid import coarse_tile, fine_cell
+
+    df = spark.createDataFrame([(103.8e6, 1.3e6), (1e300, -1e300), (103.8, 3e7)], "lon double, lat double")
+    assert len(df.select(coarse_tile("lon", "lat"), fine_cell("lon", "lat")).collect()) == 3
