@@ -119,7 +119,7 @@ def page_languages(pages: DataFrame, languages: list[str], table: np.ndarray) ->
         totals = [F.sum(F.col("by_text")[k]) for k in range(n)]
         return evidence.groupBy(*keys).agg(F.array(*totals).alias("sum_" + (keys[-1] if keys else "all")))
 
-    everywhere = sums().first()[0] or [1.0] * n
+    everywhere = [total or 1.0 for total in sums().first()[0]]
     joined = evidence
     for key in ("suffix", "domain", "host"):
         joined = joined.join(sums(key), key)
