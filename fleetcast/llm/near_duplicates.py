@@ -106,12 +106,15 @@ def _candidates(bands: DataFrame) -> DataFrame:
 def connected_classes(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row per linked ``id`` with its smallest member ``root``.
 
-    Labels spread to neighbours and then jump to their label's label, so the number
-    of passes grows with the logarithm of the longest chain. Every pass is
-    checkpointed to the shared folder.
+    First each link's larger end moves to the smallest neighbour of its smaller end. This keeps the components, and the
+    many links of a dense group fall together. Then labels spread to neighbours and jump to their label's label, so the
+    number of passes grows with the logarithm of the longest chain. Every pass is checkpointed to the shared folder.
     """
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(
-        links.select(F.col("b"), F.col("a"))).checkpoint()
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b")
+    ends = links.select("a", F.col("b").alias("other")).union(links.select("b", "a"))
+    lowest = ends.groupBy("a").agg(F.least(F.min("other"), F.col("a")).alias("low"))
+    links = links.join(lowest, "a").select(F.col("low").alias("a"), "b").distinct().checkpoint()
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
     labels = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("root")).checkpoint()
     while True:
         root_of = labels.select(F.col("id").alias("other"), F.col("root").alias("near_root"))
