@@ -16,6 +16,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS_PER_BAND = 5
+# Links that one task handles when connected classes are sought, and the fewest tasks.
+LINKS_PER_TASK = 500_000
+MIN_TASKS = 8
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n_rows: int, size: int) -> np.ndarray:
@@ -114,13 +117,16 @@ def connected_classes(links: DataFrame) -> DataFrame:
     ends = links.select("a", F.col("b").alias("other")).union(links.select("b", "a"))
     lowest = ends.groupBy("a").agg(F.least(F.min("other"), F.col("a")).alias("low"))
     links = links.join(lowest, "a").select(F.col("low").alias("a"), "b").distinct().checkpoint()
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
-    labels = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("root")).checkpoint()
+    # A pass has several shuffles. With tasks for its rows alone, small link tables don't leave thousands of tiny files.
+    tasks = MIN_TASKS + links.count() // LINKS_PER_TASK
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a")).coalesce(tasks)
+    labels = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("root")).coalesce(tasks).checkpoint()
     while True:
         root_of = labels.select(F.col("id").alias("other"), F.col("root").alias("near_root"))
-        spread = both.join(root_of, "other").groupBy("id").agg(F.min("near_root").alias("near_root"))
-        moved = labels.join(spread, "id").select("id", F.col("root").alias("old"), F.least("root", "near_root").alias("other"))
-        following = moved.join(root_of, "other").select("id", "old", F.least("other", "near_root").alias("root")).checkpoint()
+        spread = both.join(root_of, "other").coalesce(tasks).groupBy("id").agg(F.min("near_root").alias("near_root"))
+        moved = labels.join(spread, "id").select("id", F.col("root").alias("old"), F.least("root", "near_root").alias("other")).coalesce(tasks)
+        following = moved.join(root_of, "other").select(
+            "id", "old", F.least("other", "near_root").alias("root")).coalesce(tasks).checkpoint()
         labels = following.select("id", "root")
         if following.filter("old != root").isEmpty():
             return labels
