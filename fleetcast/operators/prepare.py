@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.regions import support
-from fleetcast.session import broadcast_if_small, materialize
+from fleetcast.session import broadcast_if_small
 
 FENCE_FACTOR = 1.5
 
@@ -118,11 +118,10 @@ def training_frame(series: DataFrame, key: str = "tile", min_snapshots: int = 10
 
     Output: key, ts, x, y and the four bounds x_min, x_max, y_min, y_max of
     the kept rows, so that scaled values can be turned back into hours and
-    vehicles. The scaling is applied once; a zero spread scales to 0. The
-    series is materialized once (it is bounded by keys x snapshots), so the
-    gate, fences, outlier removal and scaling do not each recompute it.
+    vehicles. The scaling is applied once; a zero spread scales to 0. The gate,
+    fences, outlier removal and scaling each read ``series``, so callers pass
+    a materialized one (it is bounded by keys x snapshots).
     """
-    series = materialize(series)
     gate = broadcast_if_small(support(series, key, min_snapshots).where(F.col("passes")).select(key))
     gated = series.join(gate, key, "left_semi")
     f = tukey_fences(gated, key) if fences == "exact" else approx_tukey_fences(gated, key, relative_error=relative_error)

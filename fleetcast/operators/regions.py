@@ -3,8 +3,8 @@
 An availability series counts the vehicles of a region at each snapshot
 time. Regular tiles get their id from arithmetic on the coordinates, so all
 tiles are counted by one grouped aggregate with no join. Free-form named
-boxes are matched by a bucketed range join: boxes are exploded onto a coarse
-bucket grid, points compute their own bucket, and the equi-join on the bucket
+boxes are matched by a bucketed range join: boxes are listed under buckets of
+about their own size, points compute their own bucket, and the equi-join on the bucket
 is followed by the strict containment test, so no point is compared with
 boxes far away from it.
 """
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from fleetcast.functions.grid import (
     SERVICE_AREA, TILING, ServiceArea, Tiling, coarse_tile, in_service_area, out_of_area_kind, strictly_inside)
 from fleetcast.functions.times import day_fraction, hour_of_day, wall_clock_seconds, weekday_sunday1
-from fleetcast.session import materialize
+from fleetcast.session import broadcast_if_small, materialize
 
-# Largest number of exploded (box, bucket) rows that is broadcast to every task.
-MAX_BROADCAST_BOX_BUCKETS = 2_000_000
+# Coordinates beyond this many degrees share a bucket, and buckets double in size at most this often.
+FARTHEST = 1e12
+MAX_SCALE = 48
 
 
 def box_sightings(sightings: DataFrame, lon_min=103.85, lon_max=103.869, lat_min=1.30, lat_max=1.31) -> DataFrame:
@@ -57,30 +58,47 @@ def valid_boxes(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(x, size: float):
-    return F.floor(x / F.lit(size))
+def _bucket(x, size):
+    """Index of the bucket of ``size`` degrees that holds x. Extreme values share the outermost ones."""
+    return F.floor(F.least(F.greatest(x, F.lit(-FARTHEST)), F.lit(FARTHEST)) / size)
+
+
+def _bucket_size(scale, smallest: float):
+    return F.lit(smallest) * F.pow(F.lit(2.0), scale)
+
+
+def box_buckets(boxes: DataFrame, smallest: float = 0.01) -> DataFrame:
+    """Every valid box under each bucket that it touches: its columns, scale, bx, by.
+
+    A box's buckets are at least as wide as the box, so there are four of them at most, however large it is.
+    Their size is ``smallest`` degrees, doubled ``scale`` times.
+    """
+    extent = F.greatest(F.col("lon_max") - F.col("lon_min"), F.col("lat_max") - F.col("lat_min"))
+    scale = F.least(F.greatest(F.ceil(F.log2(extent / F.lit(smallest))), F.lit(0)), F.lit(MAX_SCALE)).cast("int")
+    scaled = valid_boxes(boxes).withColumn("scale", scale)
+    size = _bucket_size(F.col("scale"), smallest)
+    for bucket, axis in (("bx", "lon"), ("by", "lat")):
+        scaled = scaled.withColumn(bucket, F.explode(F.sequence(
+            _bucket(F.col(f"{axis}_min"), size), _bucket(F.col(f"{axis}_max"), size))))
+    return scaled.select("region", "lon_min", "lon_max", "lat_min", "lat_max", "scale", "bx", "by")
 
 
 def assign_regions(sightings: DataFrame, boxes: DataFrame, bucket: float = 0.01,
                    columns=("region", "ts", "lon", "lat")) -> DataFrame:
     """Pair each sighting with every named box that strictly contains it (range join).
 
-    Each box is listed under every ``bucket``-degree square it touches; each
-    point looks only at the boxes listed under its own square, so every
-    (point, box) pair is found exactly once. The exploded box list is
-    broadcast when its size is checked to be small; otherwise the join
-    shuffles on the bucket and adaptive execution splits hot buckets.
+    Each box is listed under the few buckets it touches, whose size follows its own. Each point looks only at the
+    boxes listed under its own bucket of every size in use, so every (point, box) pair is found exactly once. The
+    box list is broadcast when its size is checked to be small; otherwise the join shuffles on the bucket and
+    adaptive execution splits hot buckets.
     """
-    boxes_b = (
-        valid_boxes(boxes)
-        .withColumn("bx", F.explode(F.sequence(_bucket(F.col("lon_min"), bucket), _bucket(F.col("lon_max"), bucket))))
-        .withColumn("by", F.explode(F.sequence(_bucket(F.col("lat_min"), bucket), _bucket(F.col("lat_max"), bucket))))
-        .select("region", "lon_min", "lon_max", "lat_min", "lat_max", "bx", "by")
-    )
-    n = boxes_b.count()
-    side = F.broadcast(boxes_b) if n <= MAX_BROADCAST_BOX_BUCKETS else boxes_b
-    pts = sightings.withColumns({"bx": _bucket(F.col("lon"), bucket), "by": _bucket(F.col("lat"), bucket)})
-    joined = pts.join(side, ["bx", "by"]).where(
+    listed = box_buckets(boxes, bucket)
+    # Sizes are powers of two, so few are in use.
+    scales = sorted(r["scale"] for r in listed.select("scale").distinct().collect()) or [0]
+    pts = sightings.withColumn("scale", F.explode(F.array(*map(F.lit, scales))) if len(scales) > 1 else F.lit(scales[0]))
+    size = _bucket_size(F.col("scale"), bucket)
+    pts = pts.withColumns({"bx": _bucket(F.col("lon"), size), "by": _bucket(F.col("lat"), size)})
+    joined = pts.join(broadcast_if_small(listed), ["scale", "bx", "by"]).where(
         strictly_inside("lon", "lat", "lon_min", "lon_max", "lat_min", "lat_max"))
     return joined.select(*columns)
 

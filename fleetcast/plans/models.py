@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.grid import TILING, tiling_struct
 from fleetcast.operators import curves, predict, prepare, regions
 from fleetcast.plans import tiles
-from fleetcast.session import broadcast_if_small, new_run_dir
+from fleetcast.session import broadcast_if_small, materialize, new_run_dir
 from fleetcast.sources import models as store
 from fleetcast.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def _models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tile_frame(spark: SparkSession, root: str, min_snapshots: int = 1000) -> DataFrame:
-    return prepare.training_frame(regions.tile_snapshot_counts(_sightings(spark, root)), "tile", min_snapshots)
+    return prepare.training_frame(materialize(regions.tile_snapshot_counts(_sightings(spark, root))), "tile", min_snapshots)
 
 
 def fit_tile_curves(spark: SparkSession, root: str, min_snapshots: int = 1000,
@@ -51,7 +51,7 @@ def train_and_store(frame: DataFrame, key: str, support: DataFrame, model_table:
 def train_all_tiles(spark: SparkSession, root: str, min_snapshots: int = 1000,
                     max_steps: int = curves.DEFAULT_MAX_STEPS) -> DataFrame:
     """Train and store one network per tile that passes the gate; one summary row per tile."""
-    series = regions.tile_snapshot_counts(_sightings(spark, root))
+    series = materialize(regions.tile_snapshot_counts(_sightings(spark, root)))
     frame = prepare.training_frame(series, "tile", min_snapshots)
     sup = regions.support(series, "tile", min_snapshots)
     table = f"{new_run_dir(spark, 'train_all_tiles')}/curve_models"
@@ -63,7 +63,7 @@ def train_all_tiles(spark: SparkSession, root: str, min_snapshots: int = 1000,
 def train_named_regions(spark: SparkSession, root: str, min_snapshots: int = 1000,
                         max_steps: int = curves.DEFAULT_MAX_STEPS) -> DataFrame:
     """Train and store one network per named box that passes the gate."""
-    series = regions.region_availability_series(_sightings(spark, root), read_table(spark, root, "named_boxes"))
+    series = materialize(regions.region_availability_series(_sightings(spark, root), read_table(spark, root, "named_boxes")))
     frame = prepare.training_frame(series, "region", min_snapshots)
     sup = regions.support(series, "region", min_snapshots)
     table = f"{new_run_dir(spark, 'train_named_regions')}/curve_models"
@@ -96,7 +96,7 @@ def rmse_by_region(spark: SparkSession, root: str, min_snapshots: int = 1000) ->
 
 def box_fitted_curves(spark: SparkSession, root: str, min_snapshots: int = 1000) -> DataFrame:
     """Stored box model output beside each training row of its box, with the in-sample RMSE."""
-    series = regions.region_availability_series(_sightings(spark, root), read_table(spark, root, "named_boxes"))
+    series = materialize(regions.region_availability_series(_sightings(spark, root), read_table(spark, root, "named_boxes")))
     frame = prepare.training_frame(series, "region", min_snapshots)
     latest = store.latest_models(_models(spark, root))
     box_models = latest.where(F.col("usable") & F.col("tile").isNull()).select(

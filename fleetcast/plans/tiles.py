@@ -93,12 +93,12 @@ def minmax_scaled_series(spark: SparkSession, root: str) -> DataFrame:
 
 def tile_training_frame(spark: SparkSession, root: str, min_snapshots: int = 1000) -> DataFrame:
     """Gated, cleaned and scaled training rows per tile."""
-    return prepare.training_frame(regions.tile_snapshot_counts(_sightings(spark, root)), "tile", min_snapshots)
+    return prepare.training_frame(materialize(regions.tile_snapshot_counts(_sightings(spark, root))), "tile", min_snapshots)
 
 
 def region_training_frame(spark: SparkSession, root: str, min_snapshots: int = 1000) -> DataFrame:
     """Gated, cleaned and scaled training rows per named box."""
-    series = regions.region_availability_series(_sightings(spark, root), _boxes(spark, root))
+    series = materialize(regions.region_availability_series(_sightings(spark, root), _boxes(spark, root)))
     return prepare.training_frame(series, "region", min_snapshots)
 
 
@@ -106,10 +106,10 @@ def demo_box_curve(spark: SparkSession, root: str, min_snapshots: int = 1000,
                    box=(103.85, 103.869, 1.30, 1.31)) -> DataFrame:
     """The demonstration box's series, gated, cleaned and scaled."""
     inside = regions.box_sightings(_sightings(spark, root), *box)
-    series = inside.groupBy("ts").agg(F.count(F.lit(1)).alias("n")).withColumns({
+    series = materialize(inside.groupBy("ts").agg(F.count(F.lit(1)).alias("n")).withColumns({
         "region": F.lit("demo_box"),
         "hour_of_day": F.hour("ts").cast("double") + F.minute("ts").cast("double") / 60.0,
-    })
+    }))
     frame = prepare.training_frame(series, "region", min_snapshots)
     return frame.join(series.select("ts", "n"), "ts").select("ts", "n", "x", "y")
 

@@ -62,3 +62,9 @@ def test_requests_are_scanned_once_when_scoring(spark):
     plan = _plan(models.predict_availability(spark, os.path.join(data_root(), "sf0.01")))
     assert plan.count("availability_requests.parquet") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_training_rows_come_from_the_saved_series(spark):
+    """The sightings are read once, into the series; the plan of the result reads that series alone."""
+    for job in (tiles.demo_box_curve, tiles.tile_training_frame, tiles.region_training_frame):
+        assert "sightings.parquet" not in _plan(job(spark, os.path.join(data_root(), "sf0.01")))
