@@ -157,10 +157,10 @@ def fit_profile_linear(split: DataFrame) -> DataFrame:
         mse.alias("mse"))
 
 
-def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-3) -> DataFrame:
+def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-3, start=(0.0, 0.0)) -> DataFrame:
     """Least squares by full-batch gradient descent, one row per (iterations, step size).
 
-    No intercept or penalty; w starts at 0. Step t uses g = mean over training
+    No intercept or penalty; w begins at ``start``. Step t uses g = mean over training
     rows of (w.x - y) x and w <- w - step / sqrt(t) * g; from t = 2 on it stops
     when the norm of the change is below ``tolerance * max(|w|, 1)``. The
     gradient is linear in w, so each step needs only the training sums.
@@ -169,7 +169,8 @@ def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-
         F.struct(F.lit(int(i)).alias("iterations"), F.lit(float(s)).alias("step_size")) for i, s in params])
     st = _stats(split).withColumn("p", F.explode(plist))
     n = F.col("train_n").cast("double")
-    init = F.struct(F.lit(0.0).alias("w1"), F.lit(0.0).alias("w2"), F.lit(0).alias("t"), F.lit(False).alias("done"))
+    start_1, start_2 = (F.lit(float(w)) for w in start)
+    init = F.struct(start_1.alias("w1"), start_2.alias("w2"), F.lit(0).alias("t"), F.lit(False).alias("done"))
 
     def step(acc, t):
         g1 = (acc["w1"] * F.col("train_mm") + acc["w2"] * F.col("train_mw") - F.col("train_my")) / n
@@ -186,16 +187,14 @@ def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-
     run = F.when(F.col("train_n") > 0, F.aggregate(
         F.sequence(F.lit(1), F.greatest(F.col("p.iterations"), F.lit(1))), init, step))
     res = st.withColumn("fit", run)
-    w1 = F.coalesce(F.col("fit.w1"), F.lit(0.0))
-    w2 = F.coalesce(F.col("fit.w2"), F.lit(0.0))
+    w1 = F.when(F.col("p.iterations") > 0, F.coalesce(F.col("fit.w1"), start_1)).otherwise(start_1)
+    w2 = F.when(F.col("p.iterations") > 0, F.coalesce(F.col("fit.w2"), start_2)).otherwise(start_2)
     return res.select(
         F.col("p.iterations").alias("iterations"), F.col("p.step_size").alias("step_size"),
         F.when(F.col("p.iterations") > 0, F.coalesce(F.col("fit.t"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("iterations_run"),
-        F.when(F.col("p.iterations") > 0, w1).otherwise(F.lit(0.0)).alias("weight_minute"),
-        F.when(F.col("p.iterations") > 0, w2).otherwise(F.lit(0.0)).alias("weight_weekday"),
+        w1.alias("weight_minute"), w2.alias("weight_weekday"),
         F.lit(0.0).alias("intercept"),
-        F.when(F.col("test_n") > 0, _sse("test", F.when(F.col("p.iterations") > 0, w1).otherwise(0.0),
-                                          F.when(F.col("p.iterations") > 0, w2).otherwise(0.0)) / F.col("test_n")).alias("mse"),
+        F.when(F.col("test_n") > 0, _sse("test", w1, w2) / F.col("test_n")).alias("mse"),
     )
 
 

@@ -225,3 +225,13 @@ def test_extreme_positions_get_no_cell(spark):
 
     df = spark.createDataFrame([(103.8e6, 1.3e6), (1e300, -1e300), (103.8, 3e7)], "lon double, lat double")
     assert len(df.select(coarse_tile("lon", "lat"), fine_cell("lon", "lat")).collect()) == 3
+
+
+def test_each_load_stores_its_counts_once(spark):
+    run = new_run_dir(spark, "test_counts")
+    docs = spark.createDataFrame([(*d, "x.json", LANDED) for d in DOCS[:5]], "doc_id bigint, payload string, file_name string, landed_at timestamp_ntz")
+    for load in ("first", "first", "second"):
+        counts = ingest.run_snapshot_ingest(docs, f"{run}/sightings", f"{run}/rejects", load, f"{run}/loads")
+    stored = spark.read.parquet(f"{run}/loads").collect()
+    assert sorted(r["load"] for r in stored) == ["first", "second"]
+    assert all({k: r[k] for k in counts} == counts for r in stored) and counts["appended"] > 0

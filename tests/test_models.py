@@ -153,6 +153,14 @@ def test_linear_sweep_moves_little_with_tiny_step(spark):
     assert by[(2, 1e-11)].iterations_run <= 2
 
 
+def test_linear_sweep_begins_at_the_given_weights(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    split = profile_jobs.profile_split(spark, folder)
+    rows = regress.linear_sweep(split, params=((0, 1e-3), (1, 1e-15)), start=(0.25, -2.0)).collect()
+    assert (rows[0]["weight_minute"], rows[0]["weight_weekday"]) == (0.25, -2.0)
+    assert abs(rows[1]["weight_minute"] - 0.25) < 1e-6 and rows[1]["weight_minute"] != 0.25
+
+
 def test_holdout_mse_linear_row_matches_fit(spark):
     folder = os.path.join(data_root(), "sf0.01")
     mse = {r.model: r for r in profile_jobs.holdout_mse(spark, folder).collect()}
