@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import SparkFiles
+from tokenizers import Token, Tokenizer
 
 from fleetcast.llm import common
 from fleetcast.session import ship_to_workers
@@ -68,9 +70,15 @@ class Vocabulary:
         self.ids = {bytes(letters[c] for c in token): number
                     for token, number in stored["model"]["vocab"].items() if token not in self.special}
         self.longest = max(map(len, self.ids))
+        self.letters = {b: letter for letter, b in letters.items()}
+        self.model = Tokenizer.from_file(path).model
         self.encoding = tiktoken.Encoding("shared", pat_str=SPLIT, mergeable_ranks=self.ids, special_tokens=self.special)
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
+    def merge(self, word: bytes) -> list[Token]:
+        """BPE tokens of the bytes of one word or a part of it."""
+        return self.model.tokenize(word.decode("latin-1").translate(self.letters))
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special strings inside it become their special tokens."""
         return self.encoding.encode_to_numpy(text, allowed_special="all")
@@ -109,38 +117,35 @@ class PrefixCounter:
         self.latin = re.compile(_white_space_spelled_out(latin))
 
     def _kept_apart(self, left: bytes, right: bytes) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self._merge(left + right) == [left, right]
-            if len(self.apart) >= REMEMBERED_WORDS:
-                self.apart.clear()
-            self.apart[left, right] = known
-        return known
-
-    def _merge(self, word: bytes) -> list[bytes]:
-        """Plain BPE of a short word: join the neighbours whose union has the lowest id, again and again."""
-        parts, ids = [word[i : i + 1] for i in range(len(word))], self.vocabulary.ids
-        while len(parts) > 1:
-            number, at = min((ids.get(parts[i] + parts[i + 1], 1 << 30), i) for i in range(len(parts) - 1))
-            if number == 1 << 30:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Whether BPE leaves these two neighbouring tokens as they are."""
+        tokens = self.vocabulary.merge(left + right)
+        apart = len(tokens) == 2 and len(tokens[0].value) == len(left)
+        if len(self.apart) >= REMEMBERED_WORDS:
+            self.apart.clear()
+        self.apart[left, right] = apart
+        return apart
 
     def _word_counts(self, word: str) -> list[int]:
         """Token counts of the prefixes of one word."""
-        data, ids = word.encode(), self.vocabulary.ids
+        data, ids, known = word.encode(), self.vocabulary.ids, self.apart.get
+        longest = self.vocabulary.longest
         last, counts = [b""], [0]
         for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.vocabulary.longest), end):
+            for start in range(max(0, end - longest), end):
                 token = data[start:end]
-                if token in ids and (not start or self._kept_apart(last[start], token)):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+                if token not in ids:
+                    continue
+                if start:
+                    left = last[start]
+                    apart = known((left, token))
+                    if not (self._kept_apart(left, token) if apart is None else apart):
+                        continue
+                last.append(token)
+                counts.append(counts[start] + 1)
+                break
         if len(data) == len(word):
             return counts[1:]
-        ends = np.cumsum([len(c.encode()) for c in word])
+        ends = accumulate(len(c.encode()) for c in word)
         return [counts[e] for e in ends]
 
     def _unit_counts(self, unit: str) -> list[int]:
@@ -160,8 +165,8 @@ class PrefixCounter:
     def _unit_steps(self, unit: str) -> bytes:
         if len(self.steps) >= REMEMBERED_WORDS:
             self.steps.clear()
-        counts = np.array([0, *self._unit_counts(unit)])
-        self.steps[unit] = steps = np.diff(counts).astype(np.int8).tobytes()
+        counts = self._unit_counts(unit)
+        self.steps[unit] = steps = bytes([(now - before) & 255 for before, now in zip([0, *counts], counts)])
         return steps
 
     def _plain_steps(self, text: str) -> bytes:
