@@ -89,15 +89,19 @@ def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs to verify: each member of a band's bucket with two centres of the bucket.
+def _shared_buckets(bands: DataFrame) -> DataFrame:
+    """The rows of ``bands`` (id, size, band, value) whose bucket has several members, with their number."""
+    sizes = bands.groupBy("band", "value").agg(F.count("*").alias("members")).filter("members > 1")
+    return common.save(bands.join(sizes, ["band", "value"]), "near_duplicates")
+
+
+def _centre_pairs(shared: DataFrame) -> DataFrame:
+    """First pairs to verify: each member of a band's bucket with two centres of the bucket.
 
     The centres are the member that shares buckets with most others, which is the
     likely original of a group of edited copies, and the smallest id. The number of
     pairs grows with the members of a bucket, not with their square.
     """
-    sizes = bands.groupBy("band", "value").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = common.save(bands.join(sizes, ["band", "value"]), "near_duplicates")
     reach = shared.groupBy("id").agg(F.sum("members").alias("reach"))
     centres = shared.join(reach, "id").groupBy("band", "value").agg(
         F.max(F.struct("reach", "id"))["id"].alias("dense"), F.min("id").alias("least"))
@@ -106,6 +110,29 @@ def _candidates(bands: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def _pairs_between(shared: DataFrame, classes: DataFrame, tried: DataFrame) -> DataFrame:
+    """All pairs that share a bucket but no class yet, without those in ``tried`` and those of too different size.
+
+    One side of such a pair lies outside the bucket's largest class, so the members of that class are never
+    paired with each other.
+    """
+    rooted = shared.join(classes, "id", "left").select("band", "value", "id", "size", F.coalesce("root", "id").alias("root"))
+    largest = rooted.groupBy("band", "value", "root").count().groupBy("band", "value").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
+    mixed = common.save(rooted.join(largest.drop("classes"), ["band", "value"]), "near_duplicates")
+    side = lambda rows, name: rows.select("band", "value", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "root")))
+    pairs = side(mixed.filter("root != largest"), "a").join(side(mixed, "b"), ["band", "value"]).filter(
+        (F.col("root_a") != F.col("root_b")) & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * SIMILARITY))
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets of shingles are similar enough."""
+    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"))
+    return common.save(joined.mapInArrow(_verify_batches, "a long, b long"), "near_duplicates").distinct()
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row per linked ``id`` with its smallest member ``root``.
 
@@ -137,8 +164,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Two texts are near-duplicates if the sets of their five-word runs have a Jaccard
     similarity of at least 0.8. A class is a connected group; its smallest doc_id is
-    its ``class_id`` and the document to keep. ``n_links`` counts verified links of the
-    document's text to other texts.
+    its ``class_id`` and the document to keep.
+
+    Texts that share a band are first compared with two centres of their bucket. Then all pairs that share a
+    band are compared, but for those already in one class. So no link between classes is lost, and a large group of
+    near copies does not give all its pairs. ``n_links`` counts the links of the document's text that were
+    verified on the way; similar texts of one class that were not compared are not in it.
 
     Null texts count as empty, and empty texts as copies of each other. Texts of
     fewer than five words are one run of all their words. Rows that repeat a doc_id are one
@@ -154,17 +185,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketches = common.save(source.mapInArrow(
         _sketch_batches, "doc_id long, h1 long, h2 long, bands array<long>, shingles binary"), "near_duplicates")
     firsts = sketches.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands", F.length("shingles").alias("size"))).alias("first"))
-    bands = firsts.filter("first.size > 0").select(F.col("first.doc_id").alias("id"), F.posexplode("first.bands").alias("band", "value"))
-    pairs = common.save(_candidates(bands), "near_duplicates")
+    bands = firsts.filter("first.size > 0").select(F.col("first.doc_id").alias("id"), "first.size", F.posexplode("first.bands").alias("band", "value"))
+    shared = _shared_buckets(bands)
+    pairs = common.save(_centre_pairs(shared), "near_duplicates")
     sets = sketches.select("doc_id", "shingles")
-    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"))
-    near = common.save(joined.mapInArrow(_verify_batches, "a long, b long"), "near_duplicates").distinct()
+    near = _verified(pairs, sets)
+    classes = connected_classes(near)
+    more = _verified(common.save(_pairs_between(shared, classes, pairs), "near_duplicates"), sets)
     # Identical texts join their first document's class, also when a doc_id has several texts.
     members = sketches.select("doc_id", "h1", "h2").join(
         firsts.select("h1", "h2", F.col("first.doc_id").alias("id")), ["h1", "h2"]).groupBy("doc_id").agg(F.min("id").alias("id"))
-    degree = near.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    classes = connected_classes(near).join(degree, "id")
+    degree = near.union(more).select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    classes = connected_classes(classes.toDF("a", "b").union(more)).join(degree, "id")
     return members.join(classes, "id", "left").select(
         "doc_id", F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.col("doc_id") == F.coalesce("root", "id")).alias("is_kept"))

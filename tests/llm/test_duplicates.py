@@ -49,6 +49,20 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert [r.class_id for r in got.orderBy("doc_id").collect()] == _classes(len(texts), linked)
 
 
+def test_copies_of_copies_stay_in_one_class(spark):
+    """Made-up texts: an original, and copies edited from it or from an earlier copy, to which each is similar enough."""
+    draw = random.Random(5)
+    texts = [[f"w{draw.randrange(10_000)}" for _ in range(150)]]
+    for _ in range(500):
+        copy = list(draw.choice(texts))
+        for _ in range(draw.randint(1, 3)):
+            copy[draw.randrange(len(copy))] = f"w{draw.randrange(10_000)}"
+        texts.append(copy)
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.class_id for r in got.collect()} == {0}
+
+
 def test_signatures_estimate_probability_jaccard():
     size = 20_000
     a, b = {1: 3.0, 2: 1.0, 3: 2.0}, {1: 1.0, 3: 2.0, 4: 1.0}
