@@ -47,12 +47,10 @@ def signatures(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n_ro
     return owner.reshape(n_rows, size)
 
 
-def _weighted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (row, shingle) with the number of times each occurs; 40 bits of the hash remain."""
-    keys = np.sort((rows.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    counts = np.diff(np.concatenate((first, [len(keys)])))
-    return keys[first] & np.uint64(2**40 - 1), counts.astype(np.float64), (keys[first] >> np.uint64(40)).astype(np.int64)
+def _distinct(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (row, shingle); 40 bits of the hash remain."""
+    keys = np.unique((rows.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
+    return keys & np.uint64(2**40 - 1), (keys >> np.uint64(40)).astype(np.int64)
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +58,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for first, data, offsets in common.slices(batch.column("text")):
             n = len(offsets) - 1
-            elements, weights, rows = _weighted(*common.shingle_hashes(data, offsets, SHINGLE_WORDS))
-            owners = signatures(elements, weights, rows, n, size).reshape(n, BANDS, ROWS_PER_BAND)
+            elements, rows = _distinct(*common.shingle_hashes(data, offsets, SHINGLE_WORDS))
+            # Texts are verified as sets, so repeats carry no weight here either.
+            owners = signatures(elements, np.ones(len(elements)), rows, n, size).reshape(n, BANDS, ROWS_PER_BAND)
             bands = np.zeros((n, BANDS), np.uint64)
             for k in range(ROWS_PER_BAND):
                 bands = common.mix(bands + owners[:, :, k] + np.uint64(k + 1))

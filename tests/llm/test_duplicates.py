@@ -63,6 +63,17 @@ def test_copies_of_copies_stay_in_one_class(spark):
     assert {r.class_id for r in got.collect()} == {0}
 
 
+def test_repeats_of_a_passage_do_not_part_near_duplicates(spark):
+    """Made-up texts in pairs that differ in how often a footer follows."""
+    draw = random.Random(6)
+    rows = []
+    for k in range(0, 20, 2):
+        body, footer = ([f"w{draw.randrange(10_000)}" for _ in range(n)] for n in (100, 30))
+        rows += [(k, " ".join(body + footer)), (k + 1, " ".join(body + footer * 50))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {k: k - k % 2 for k in range(20)}
+
+
 def test_signatures_estimate_probability_jaccard():
     size = 20_000
     a, b = {1: 3.0, 2: 1.0, 3: 2.0}, {1: 1.0, 3: 2.0, 4: 1.0}
