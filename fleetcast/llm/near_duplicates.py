@@ -16,6 +16,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS_PER_BAND = 5
+# 64-bit numbers of the marks that tell most dissimilar sets apart before they are compared.
+MARKS = 8
 # Links that one task handles when connected classes are sought, and the fewest tasks.
 LINKS_PER_TASK = 500_000
 MIN_TASKS = 8
@@ -66,14 +68,16 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 bands = common.mix(bands + owners[:, :, k] + np.uint64(k + 1))
             ends = np.searchsorted(rows, np.arange(n + 1))
             short = elements.astype(np.uint32)
-            sets = [np.unique(short[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            sets = [np.unique(short[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            marks = np.array([np.packbits(np.bincount(s % (64 * MARKS), minlength=64 * MARKS) % 2) for s in sets]).view(np.int64)
             keys = batch.slice(first, n)
             yield pa.RecordBatch.from_arrays(
                 [keys.column("doc_id"), keys.column("h1"), keys.column("h2"),
                  pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32),
                                           pa.array(bands.view(np.int64).ravel())),
-                 pa.array(sets, pa.binary())],
-                names=["doc_id", "h1", "h2", "bands", "shingles"])
+                 pa.ListArray.from_arrays(np.arange(0, n * MARKS + 1, MARKS, dtype=np.int32), pa.array(marks.ravel())),
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["doc_id", "h1", "h2", "bands", "marks", "shingles"])
 
 
 def _verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,19 +113,24 @@ def _centre_pairs(shared: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
-def _pairs_between(shared: DataFrame, classes: DataFrame, tried: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but no class yet, without those in ``tried`` and those of too different size.
+def _pairs_between(shared: DataFrame, classes: DataFrame, tried: DataFrame, marks: DataFrame) -> DataFrame:
+    """All pairs that share a bucket but no class yet and can be similar, without those in ``tried``.
 
     One side of such a pair lies outside the bucket's largest class, so the members of that class are never
-    paired with each other.
+    paired with each other. Each shingle of a set flips one bit of its ``marks`` (id, marks), so two sets differ in at
+    least as many shingles as bits; pairs that differ in too many are not similar.
     """
     rooted = shared.join(classes, "id", "left").select("band", "value", "id", "size", F.coalesce("root", "id").alias("root"))
     largest = rooted.groupBy("band", "value", "root").count().groupBy("band", "value").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    mixed = common.save(rooted.join(largest.drop("classes"), ["band", "value"]), "near_duplicates")
-    side = lambda rows, name: rows.select("band", "value", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "root")))
+    mixed = common.save(rooted.join(largest.drop("classes"), ["band", "value"]).join(marks, "id"), "near_duplicates")
+    side = lambda rows, name: rows.select("band", "value", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "size", "root", "marks")))
+    differing = sum((F.bit_count(F.col("marks_a")[k].bitwiseXOR(F.col("marks_b")[k])) for k in range(1, MARKS)),
+                    F.bit_count(F.col("marks_a")[0].bitwiseXOR(F.col("marks_b")[0])))
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
     pairs = side(mixed.filter("root != largest"), "a").join(side(mixed, "b"), ["band", "value"]).filter(
-        (F.col("root_a") != F.col("root_b")) & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * SIMILARITY))
+        (F.col("root_a") != F.col("root_b")) & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * SIMILARITY)
+        & (differing <= allowed))
     return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
 
 
@@ -182,15 +191,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
         F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
     sketches = common.save(source.mapInArrow(
-        _sketch_batches, "doc_id long, h1 long, h2 long, bands array<long>, shingles binary"), "near_duplicates")
-    firsts = sketches.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands", F.length("shingles").alias("size"))).alias("first"))
+        _sketch_batches, "doc_id long, h1 long, h2 long, bands array<long>, marks array<long>, shingles binary"), "near_duplicates")
+    firsts = sketches.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "bands", (F.length("shingles") / 4).cast("int").alias("size"))).alias("first"))
     bands = firsts.filter("first.size > 0").select(F.col("first.doc_id").alias("id"), "first.size", F.posexplode("first.bands").alias("band", "value"))
     shared = _shared_buckets(bands)
     pairs = common.save(_centre_pairs(shared), "near_duplicates")
     sets = sketches.select("doc_id", "shingles")
+    marks = sketches.select(F.col("doc_id").alias("id"), "marks")
     near = _verified(pairs, sets)
     classes = connected_classes(near)
-    more = _verified(common.save(_pairs_between(shared, classes, pairs), "near_duplicates"), sets)
+    more = _verified(common.save(_pairs_between(shared, classes, pairs, marks), "near_duplicates"), sets)
     # Identical texts join their first document's class, also when a doc_id has several texts.
     members = sketches.select("doc_id", "h1", "h2").join(
         firsts.select("h1", "h2", F.col("first.doc_id").alias("id")), ["h1", "h2"]).groupBy("doc_id").agg(F.min("id").alias("id"))
