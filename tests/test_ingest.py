@@ -173,6 +173,8 @@ FAULTY = [
     (GOOD.join(['{"features": [', ']}']).replace("[103.7, 1.3]", '"[103.7, 1.3]"'), 1, 1, ["point"]),
     ('{"features": [%s]} more' % GOOD, None, 0, ["document"]),
     ('{"features": [%s]}, {}' % GOOD, None, 0, ["document"]),
+    ('{"features": [%s]}] more' % GOOD, None, 0, ["document"]),
+    ('{"type": "a", "type": "b", "features": [%s]}' % GOOD, 1, 2, []),
     ("{'features': []}", None, 0, ["document"]),
 ]
 
