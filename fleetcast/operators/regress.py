@@ -17,6 +17,8 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.session import materialize
+
 WEEKDAY_META = {"ml_attr": {"type": "nominal", "num_vals": 7, "name": "weekday"}}
 
 
@@ -198,6 +200,27 @@ def linear_sweep(split: DataFrame, params=((50, 1e-11),), tolerance: float = 1e-
     )
 
 
+# Where the chain of fits begins unless told otherwise: the weights that an earlier run ended with.
+EARLIER_WEIGHTS = (0.6722928916506891, 0.005505889905483374)
+CHAIN = ((50, 1e-5), (50, 1e-6), (50, 1e-7), (50, 1e-8))
+
+
+def linear_chain(split: DataFrame, params=CHAIN, start=EARLIER_WEIGHTS) -> DataFrame:
+    """Gradient-descent fits as in ``linear_sweep``, each beginning with the weights the previous one ended with.
+
+    Returns one row per (iterations, step size), numbered from 1, with the weights before and after. Every run needs the one before, so
+    they follow each other on the driver; the data is one profile of at most a row per minute of the week.
+    """
+    split = materialize(split)
+    rows = []
+    for run, (iterations, step_size) in enumerate(params, 1):
+        fit = linear_sweep(split, [(iterations, step_size)], start=start).first()
+        rows.append((run, int(iterations), float(step_size), fit["iterations_run"], *map(float, start), fit["weight_minute"], fit["weight_weekday"], fit["mse"]))
+        start = (fit["weight_minute"], fit["weight_weekday"])
+    return split.sparkSession.createDataFrame(rows, "run int, iterations int, step_size double, iterations_run int, start_minute double, "
+                                              "start_weekday double, weight_minute double, weight_weekday double, mse double")
+
+
 def holdout_mse(split: DataFrame, tree_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DataFrame:
     """Held-out MSE and test size of the exact linear model and of one tree."""
     lin = score_holdout(split).agg(

@@ -105,6 +105,11 @@ def profile_linear_sweep(spark: SparkSession, root: str, params=((50, 1e-11),))
     return regress.linear_sweep(_split(spark, root), params)
 
 
+def resume_linear_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Chain of gradient-descent fits, each starting from the weights the previous run ended with."""
+    return regress.linear_chain(_split(spark, root))
+
+
 # Expected-result SQL (DuckDB dialect, tables registered as views under their names), used by the
 # tests to check the jobs above. Casts mirror Spark: truncation to INT via trunc().
 
