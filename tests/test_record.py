@@ -125,3 +125,23 @@ def test_all_writers_share_one_table(spark):
     rows.selectExpr("*", "to_date(ts) AS date").write.partitionBy("date").parquet(f"{run}/by_date")
     convert_sightings_by_date(spark, f"{run}/by_date", path)
     assert read_sightings_by_date(spark, path).count() == 7
+
+
+def test_tile_counts_between_two_stream_runs(spark):
+    """Compacting between runs changes no count, leaves one file a day and keeps a replayed batch out."""
+    run = new_run_dir(spark, "test_counts_compaction")
+
+    def land_and_count(k):
+        payload = '{"features": [%s]}' % GOOD.replace("[103.6, 1.2]", "[103.7, 1.3]")
+        spark.createDataFrame([(k, "x.json", LANDED, payload)], DOCS).write.mode("append").parquet(f"{run}/landing")
+        jobs.run_to_end(jobs.stream_tile_counts(jobs.read_landed_docs(spark, f"{run}/landing"), f"{run}/counts", f"{run}/checkpoints"))
+        return [r.n for r in jobs.read_tile_counts(spark, f"{run}/counts").collect()]
+
+    assert land_and_count(1) == [2]
+    assert land_and_count(2) == [4]
+    for _ in range(2):
+        jobs.compact_tile_counts(spark, f"{run}/counts")
+    stored = jobs.tile_counts_table(f"{run}/counts").read(spark)
+    assert [r.n for r in stored.collect()] == [4] and len(stored.inputFiles()) == 1
+    jobs.write_tile_counts(stored, f"{run}/counts", 0)
+    assert land_and_count(3) == [6]
