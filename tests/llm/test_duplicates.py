@@ -98,10 +98,26 @@ def test_repeated_lines_match_brute_force(spark):
     docs = ["\n".join(texts[i : i + 4]) for i in range(0, len(texts), 4)]
     places = [(d, n, frozenset(line.split())) for d, text in enumerate(docs) for n, line in enumerate(text.split("\n"))]
     linked = [(a, b) for a in range(len(places)) for b in range(a) if _jaccard(places[a][2], places[b][2]) >= 0.8]
+    later = {a for a, _ in linked}
+    removed = {d: [places[k][1] for k in range(len(places)) if places[k][0] == d and k in later] for d in range(len(docs))}
+    got = lines.repeated_lines(spark.createDataFrame(enumerate(docs), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.removed for r in got} == removed
+    # Lines have one class exactly if a chain of similar lines connects them.
     root = _classes(len(places), linked)
-    removed = {d: [places[k][1] for k in range(len(places)) if places[k][0] == d and root[k] != k] for d in range(len(docs))}
-    got = lines.repeated_lines(spark.createDataFrame(enumerate(docs), "doc_id bigint, text string"))
-    assert {r.doc_id: r.removed for r in got.collect()} == removed
+    named = {(r.doc_id, n): c for r in got for n, c in enumerate(r.class_ids)}
+    assert len({(root[k], named[d, n]) for k, (d, n, _) in enumerate(places)}) == len(set(root)) == len(set(named.values()))
+
+
+def test_line_that_only_a_later_one_resembles_stays(spark):
+    """Made-up lines: the third one resembles both others, which differ too much from each other."""
+    words = [f"w{k}" for k in range(24)]
+    first, between, second = (" ".join(words[k : k + 20]) for k in (0, 2, 4))
+    similar = lambda x, y: _jaccard(set(x.split()), set(y.split())) >= 0.8
+    assert similar(first, between) and similar(second, between) and not similar(first, second)
+    rows = [(0, first), (1, second), (2, between), (3, None), (4, " \n")]
+    got = {r.doc_id: r for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[k].removed for k in range(3)] == [[], [], [0]] and len({got[k].class_ids[0] for k in range(3)}) == 1
+    assert (got[3].n_lines, got[3].removed, got[4].n_lines, got[4].n_links) == (0, [], 0, 0)
 
 
 def test_lines_of_odd_rows(odd_docs, no_docs):
