@@ -108,14 +108,19 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[n
     return total[keep], rows[keep]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, each_label: bool = False) -> DataFrame:
     """About ``limit`` labelled training documents at most, spread evenly by hash: doc_id, text, label.
 
+    With ``each_label`` every label gets an equal part of ``limit``, so that rare ones don't vanish from a large table.
+
     Held-out documents and null labels are left out. The sampled labels are few by
     construction, so they are broadcast and ``docs`` is read where it lies.
     """
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     known = known.groupBy(F.col("doc_id").alias("__id")).agg(F.max(label).alias("label"))
-    share = min(1.0, limit / max(1, known.count()))
-    known = known.filter(F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("label").count()
+    part = F.lit(float(limit)) / (sizes.count() or 1) if each_label else F.lit(float(limit))
+    whole = F.col("count") if each_label else F.lit(max(1, known.count()))
+    known = known.join(F.broadcast(sizes), "label").filter(
+        F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) < part / whole * 1_000_000).drop("count")
     return docs.join(F.broadcast(known), docs["doc_id"] == known["__id"]).select(docs["doc_id"], docs["text"], "label")

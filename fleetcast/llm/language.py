@@ -24,6 +24,7 @@ TEXT_EVIDENCE = 60.0
 # Pages that a level of the host hierarchy weighs as much as what it inherits.
 PRIOR_PAGES = 5.0
 
+_declared = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.I)
 _hidden = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 
 
@@ -89,16 +90,20 @@ def page_languages(pages: DataFrame, languages: list[str], table: np.ndarray) ->
     posteriors, without the page's own.
 
     A page without text, markup, address or host loses only that evidence; one without any gets the most common
-    language. Null and repeated ids keep one row for each input row. ``languages`` must not be empty.
+    language. Null and repeated ids keep one row for each input row. Without any known ``languages`` a page has the one it declares, if
+    any, and no confidence.
     """
+    if not languages:
+        declared = F.nullif(F.lower(F.regexp_extract("html", f"(?i){_declared.pattern}", 1)), F.lit(""))
+        return pages.select("page_id", declared.alias("lang"), F.lit(None).cast("double").alias("confidence"), F.lit(None).cast("string").alias("text_lang"),
+                            declared.alias("declared_lang"), host_of(F.col("url")).alias("host"))
     ship_to_workers(pages.sparkSession)
     n = len(languages)
 
     def read_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [text_posterior(visible_text(h.as_py()), table).tolist() for h in batch.column("html")]
-            head = [(h.as_py() or "")[:4096] for h in batch.column("html")]
-            tags = [re.search(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", h, re.I) for h in head]
+            tags = [_declared.search(h.as_py() or "") for h in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array([t[1].lower() if t else None for t in tags], pa.string()),
                  pa.array(values, pa.list_(pa.float64()))], names=["page_id", "url", "declared_lang", "by_text"])
@@ -154,5 +159,5 @@ def web_page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every page, with a text model fitted to a bounded sample of documents of known language."""
     docs = common.read(spark, folder, "documents")
     known = docs.select("doc_id", "lang").filter("lang IS NOT NULL")
-    sample = common.labelled_sample(docs.select("doc_id", "text"), known, "lang", TRAINING_DOCUMENTS)
+    sample = common.labelled_sample(docs.select("doc_id", "text"), known, "lang", TRAINING_DOCUMENTS, each_label=True)
     return page_languages(common.read(spark, folder, "pages"), *fit_text_model(sample))

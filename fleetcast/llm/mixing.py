@@ -131,7 +131,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 def labelled_by(docs: DataFrame, column: str) -> DataFrame:
     """A bounded sample of ``docs`` labelled by one of their columns (doc_id, text, label)."""
     known = docs.select("doc_id", F.col(column).cast("string").alias("__label")).filter("__label IS NOT NULL")
-    return common.labelled_sample(docs.select("doc_id", "text"), known, "__label", TRAINING_DOCUMENTS)
+    return common.labelled_sample(docs.select("doc_id", "text"), known, "__label", TRAINING_DOCUMENTS, each_label=True)
 
 
 def repeat_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, flattening: float = 0.7) -> DataFrame:

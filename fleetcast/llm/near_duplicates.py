@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import common
-from fleetcast.session import checkpoint_root, ship_to_workers
+from fleetcast.session import broadcast_if_small, checkpoint_root, ship_to_workers
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -214,11 +214,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each class of near-duplicates, with all columns of ``docs``.
 
-    Rows with a null doc_id stay. Of rows that repeat a doc_id and text, one stays.
+    Rows with a null doc_id stay. Of rows that repeat a doc_id and text, one stays; different texts under one doc_id are
+    documents of their own.
     """
-    kept = near_duplicate_classes(docs).filter("is_kept").select(F.col("doc_id").alias("__kept_id"))
-    named = docs.filter("doc_id IS NOT NULL")
-    return (named.join(kept, named["doc_id"] == kept["__kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    named = docs.filter("doc_id IS NOT NULL").withColumn("__text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    shared = named.groupBy(F.col("doc_id").alias("__id")).agg(F.min("__text").alias("__first"), F.max("__text").alias("__last")).filter("__first != __last")
+    shared = broadcast_if_small(shared.drop("__last"))
+    own = F.when(F.col("__first").isNull() | (F.col("__first") == F.col("__text")), F.col("doc_id").cast("long")).otherwise(F.xxhash64("doc_id", "__text"))
+    keyed = named.join(shared, named["doc_id"] == shared["__id"], "left").withColumn("__key", own)
+    kept = near_duplicate_classes(keyed.select(F.col("__key").alias("doc_id"), "text")).filter("is_kept").select(F.col("doc_id").alias("__kept"))
+    return (keyed.join(kept, F.col("__key") == F.col("__kept"), "left_semi").dropDuplicates(["__key"]).select(docs.columns)
             .unionByName(docs.filter("doc_id IS NULL")))
 
 

@@ -57,12 +57,12 @@ class Index:
         return np.bincount(self.rows[places], self.weights[places], self.size)
 
 
-def fill_windows(texts: list[np.ndarray], index: Index, window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(texts: list[np.ndarray], index: Index, owners: np.ndarray, window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
     """Pack texts of fewer than ``window`` tokens: yields each window's pieces as (text, start, length).
 
     The longest unused text is the seed. Its unused neighbours follow by score, whole while they
-    fit; then the best one left is cut to fill the window, and its rest waits for another. Only the last window
-    can have room.
+    fit; then the best one left is cut to fill the window, and its rest waits for another. Copies of a document, which have the
+    same number in ``owners``, never share a window. Only a window for which nothing else is left can have room.
     """
     start = np.zeros(len(texts), np.int64)
     left = np.array([len(t) for t in texts])
@@ -75,6 +75,7 @@ def fill_windows(texts: list[np.ndarray], index: Index, window: int = WINDOW) ->
         left[seed] = 0
         while room:
             unused = np.flatnonzero(left)
+            unused = unused[~np.isin(owners[unused], owners[[text for text, *_ in pieces]])]
             if not len(unused):
                 break
             best = unused
@@ -83,7 +84,7 @@ def fill_windows(texts: list[np.ndarray], index: Index, window: int = WINDOW) ->
             best = best[np.argsort(-scores[best], kind="stable")]
             taken = False
             for near in best[left[best] <= room]:
-                if left[near] <= room:
+                if left[near] <= room and owners[near] not in owners[[text for text, *_ in pieces]]:
                     pieces.append((int(near), int(start[near]), int(left[near])))
                     room -= int(left[near])
                     left[near] = 0
@@ -168,7 +169,8 @@ def _pack_rests(rests: DataFrame, kind: str, keep_ids: bool) -> DataFrame:
         texts = [np.frombuffer(r.as_buffer(), "<u2") for r in table.column("rest")]
         shard, tokens = table.column("shard")[0].as_py(), table.column("doc_tokens").to_pylist()
         rows = []
-        for k, pieces in enumerate(fill_windows(texts, Index(texts, found_in, total))):
+        owners = np.unique([str(i) if i is not None else f"row {k}" for k, i in enumerate(table.column("doc_id").to_pylist())], return_inverse=True)[1]
+        for k, pieces in enumerate(fill_windows(texts, Index(texts, found_in, total), owners)):
             offset = 0
             for text, start, length in pieces:
                 ids = texts[text][start : start + length]

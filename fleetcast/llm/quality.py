@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,15 @@ def _character_class(code: int) -> str:
 _CLASSES = "".join(map(_character_class, range(256))).encode()
 
 
+def _latin(line: str) -> bytes:
+    """The line in Latin-1, with a character of the same kind in place of each that it lacks."""
+    try:
+        return line.encode("latin-1")
+    except UnicodeEncodeError:
+        kinds = {"L": "x", "M": "x", "N": "0", "Z": " "}
+        return "".join(c if c < "\u0100" else "X" if c.isupper() else kinds.get(unicodedata.category(c)[0], "#") for c in line).encode("latin-1")
+
+
 def line_features(text: str | None) -> np.ndarray:
     """One row per non-blank line: shares of character classes, repetition, word length and the line's length."""
     rows, blank = [], True
@@ -44,7 +54,7 @@ def line_features(text: str | None) -> np.ndarray:
             continue
         blank = False
         n = len(line)
-        kinds = line.encode("latin-1", "replace").translate(_CLASSES)
+        kinds = _latin(line).translate(_CLASSES)
         letters = n - kinds.count(b"w")
         rows.append((kinds.count(b"u") / letters, kinds.count(b"d") / letters, kinds.count(b"s") / letters,
                      kinds.count(b"p") / letters, 1 - len(set(words)) / len(words), sum(len(w) == 1 for w in words) / len(words),

@@ -28,10 +28,10 @@ STEMS = range(4, 9)
 HOMOGLYPHS = str.maketrans(
     "авекмнорстухіјѕԁɡοαενικρτυχßłøđħı",
     "abekmhopctyxijsdgoaevikptuxslodhi")
-# Digits and signs that stand for letters when a letter follows.
+# Digits and signs that stand for letters when a letter follows; most digits also do at a word's end.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
-_substituted = re.compile(r"[0134578@$!](?=[a-z])")
-_word = re.compile(r"[a-z]+")
+_substituted = re.compile(r"[0134578@$!]+(?=[a-z])|(?<=[a-z])[03457$]+(?!\w)")
+_word = re.compile(r"[^\W\d_]+")
 
 
 def _base_letter(code: int) -> int:
@@ -51,7 +51,7 @@ def fold(text: str) -> str:
     except UnicodeEncodeError:
         text = "".join(unicodedata.normalize("NFKD", c)[0] if ord(c) > 127 else c for c in text.translate(HOMOGLYPHS))
     if _substituted.search(text):
-        text = _substituted.sub(lambda m: SUBSTITUTES[m[0]], text)
+        text = _substituted.sub(lambda m: "".join(SUBSTITUTES[c] for c in m[0]), text)
     return text
 
 
@@ -73,6 +73,16 @@ class Lexicon:
         return found
 
 
+def _word_before(text: str, place: int) -> str:
+    """The last whole word before a place in a text."""
+    while place and not text[place - 1].isalpha():
+        place -= 1
+    end = place
+    while place and text[place - 1].isalpha():
+        place -= 1
+    return text[place:end]
+
+
 def matches(text: str, lexicon: Lexicon, automaton: ahocorasick.Automaton) -> list[tuple[str, str, str]]:
     """Lexicon entries in a folded text with the phrases they form with the word before and after."""
     found = []
@@ -86,11 +96,9 @@ def matches(text: str, lexicon: Lexicon, automaton: ahocorasick.Automaton) -> li
                 continue
             if entry == stem and text[end + 1 : end + 2].isalpha():
                 continue
-            before = _word.findall(text[max(0, start - 30) : start])
-            after = _word.findall(text[start : end + 31])
-            word = after[0] if after else stem
-            phrases = (f"{before[-1] if before else ''} {word}", f"{word} {after[1] if len(after) > 1 else ''}")
-            found.append((entry, *phrases))
+            own = _word.match(text, start)
+            word, after = own[0], _word.search(text, own.end())
+            found.append((entry, f"{_word_before(text, start)} {word}", f"{word} {after[0] if after else ''}"))
     return found
 
 
@@ -152,7 +160,8 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
 
     phrases = sample.mapInPandas(find, "label int, phrase string").groupBy("phrase").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    harmless = phrases.filter("all >= 3 AND toxic = 0").orderBy(F.desc("all"), "phrase").limit(10_000).collect()
+    # Phrases around matches in a bounded sample are few.
+    harmless = phrases.filter("all >= 3 AND toxic = 0").collect()
     lexicon.exceptions = frozenset(r.phrase for r in harmless)
     densities = _densities(sample, lexicon, "label").toPandas()
     lexicon.tipping_density = _tipping_point(densities)

@@ -93,6 +93,13 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    texts = [" ".join(f"{c}{k}" for k in range(30)) for c in "abc"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (3, texts[2]), (4, texts[0] + " x")], "doc_id bigint, text string")
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {t[0] for t in kept} == {"a", "b", "c"}
+
+
 def test_repeated_lines_match_brute_force(spark):
     texts = _edited_texts(2, 80)
     docs = ["\n".join(texts[i : i + 4]) for i in range(0, len(texts), 4)]

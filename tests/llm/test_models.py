@@ -49,6 +49,20 @@ def test_folded_lexicon_with_exceptions():
         assert toxicity.density(text, lexicon, found) == 0
 
 
+def test_folds_runs_of_digits_and_reads_whole_neighbours():
+    assert [toxicity.fold(t) for t in ("a55hole", "b00b", "m0r0n5", "you idiot!", "in 2005")] == ["asshole", "boob", "morons", "you idiot!", "in 2005"]
+    long = "donau" + "dampf" * 12
+    lexicon = toxicity.Lexicon({"blorp": 2.0, "дурак": 1.0}, frozenset({f"{long} blorp", f"blorp {long}"}))
+    found = lexicon.automaton()
+    assert toxicity.density(f"{long} ,  blorp", lexicon, found) == toxicity.density(f"blorp {long} x", lexicon, found) == 0
+    assert toxicity.density("ты blorp", lexicon, found) > 0
+
+
+def test_letters_of_any_script_are_letters():
+    plain, russian = quality.line_features("a plain line of words"), quality.line_features("и ясная строка из слов")
+    assert np.allclose(plain[0][:4], russian[0][:4])
+
+
 def test_toxicity_of_odd_rows(odd_docs, no_docs):
     lexicon = toxicity.Lexicon({"owls": 2.0}, tipping_density=0.01)
     assert toxicity.toxicity_scores(odd_docs, lexicon).count() == odd_docs.count()
@@ -70,6 +84,16 @@ def test_languages_of_odd_pages(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     assert language.page_languages(pages, ["de", "en"], table).count() == 4
     assert language.page_languages(pages.limit(0), ["de", "en"], table).count() == 0
+    late = spark.createDataFrame([(1, "http://a.de/", f"<!-- {'x' * 5_000} --><HTML lang='de-AT'><p>x"), (2, None, None)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.declared_lang for r in language.page_languages(late, ["de", "en"], table).collect()} == {1: "de", 2: None}
+    assert {r.page_id: r.lang for r in language.page_languages(late, [], table[:, :0]).collect()} == {1: "de", 2: None}
+
+
+def test_rare_labels_stay_in_the_sample(spark):
+    rows = [(k, "text", "common" if k < 3_000 else "rare") for k in range(3_005)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    sample = {r.label: r["count"] for r in common.labelled_sample(docs, docs, "lang", 100, each_label=True).groupBy("label").count().collect()}
+    assert sample["rare"] >= 2 and 20 < sample["common"] < 100
 
 
 def test_mixing_reaches_its_targets(spark, sf001):
@@ -106,3 +130,12 @@ def test_search_matches_brute_force(spark):
         expected += [(q, rank, k, scores[k]) for rank, k in enumerate(best, 1)]
     assert [tuple(r) for r in got] == expected
     assert nearest.top_k(usable.limit(0), usable.limit(0)).count() == 0
+
+
+def test_search_of_huge_components(spark):
+    rows = [(0, [1e8, 1.0]), (1, [2e6, -1.0]), (2, [-1e8, 0.5]), (3, [1e30, 0.0]), (4, [0.5, 0.25])]
+    usable = nearest.usable_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    got = [(r.vec_id, r.score) for r in nearest.top_k(usable, usable.filter("vec_id = 4")).orderBy("rank").collect()]
+    whole = {k: [min(int(np.floor(256 * x)), int(nearest.LARGEST)) for x in v] for k, v in rows}
+    scores = sorted((-(whole[k][0] * 128 + whole[k][1] * 64), k) for k in range(4))
+    assert got == [(k, -s if -s < 2**63 else None) for s, k in scores]

@@ -57,6 +57,12 @@ def test_neighbours_share_words():
     topics = [draw.integers(1_000 * k, 1_000 * k + 300, size=(12, 250)) for k in range(4)]
     texts = [t for topic in topics for t in topic]
     found_in = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=5_000)
-    windows = list(packing.fill_windows(texts, packing.Index(texts, found_in, len(texts))))
+    windows = list(packing.fill_windows(texts, packing.Index(texts, found_in, len(texts)), np.arange(len(texts))))
     pure = sum(len({text // 12 for text, _, _ in window}) == 1 for window in windows)
     assert pure >= 0.6 * len(windows)
+
+
+def test_copies_of_a_document_never_share_a_window(spark):
+    rows = [(k % 12, f"made-up text number {k % 12} " * 20) for k in range(48)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len({(p.sequence_id, p.doc_id) for p in pieces}) == len(pieces) >= 48
