@@ -10,7 +10,8 @@ from tests.conftest import data_root
 
 
 def test_stages_keep_the_columns_and_pack_every_document(spark, monkeypatch):
-    folder, kept = os.path.join(data_root(), "sf0.001"), {}
+    # Smaller tables have too few toxic documents to learn a lexicon from.
+    folder, kept = os.path.join(data_root(), "sf0.01"), {}
     save = common.save
 
     def remember(df, job):
