@@ -28,32 +28,36 @@ def _fences_from_hinges(df: DataFrame) -> DataFrame:
     })
 
 
-def tukey_fences(series: DataFrame, key: str = "tile", value: str = "n") -> DataFrame:
-    """Per key: m values, Tukey lower and upper hinges and the 1.5-spread fences.
+def histogram_fences(histogram: DataFrame, keys: list[str], value: str = "n", count: str = "count") -> DataFrame:
+    """Tukey hinges and fences per ``keys`` from a histogram: one row per key and distinct ``value``, seen ``count`` times.
 
     With d = floor((m + 3) / 2) / 2, the lower hinge is the mean of the
     values at 1-based ranks floor(d) and ceil(d); the upper hinge the mean of
     those at ranks m + 1 - ceil(d) and m + 1 - floor(d).
     """
-    hist = series.groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
-    w_run = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumns({
-        "__cum": F.sum("__c").over(w_run),
-        "__m": F.sum("__c").over(Window.partitionBy(key)),
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = histogram.withColumns({
+        "__cum": F.sum(count).over(w_run),
+        "__m": F.sum(count).over(Window.partitionBy(*keys)),
     })
     d = F.floor((F.col("__m") + 3) / 2) / 2.0
     ranks = {"__r1": F.floor(d), "__r2": F.ceil(d), "__r3": F.col("__m") + 1 - F.ceil(d), "__r4": F.col("__m") + 1 - F.floor(d)}
     hist = hist.withColumns(ranks)
     at = {r: F.min(F.when(F.col("__cum") >= F.col(r), F.col(value))).alias(r) for r in ranks}
-    agg = hist.groupBy(key).agg(F.first("__m").alias("m"), *at.values())
+    agg = hist.groupBy(*keys).agg(F.first("__m").alias("m"), *at.values())
     out = agg.select(
-        key, F.col("m").cast("long").alias("m"),
+        *keys, F.col("m").cast("long").alias("m"),
         ((F.col("__r1") + F.col("__r2")) / 2.0).cast("double").alias("lower_hinge"),
         ((F.col("__r3") + F.col("__r4")) / 2.0).cast("double").alias("upper_hinge"),
     )
     return _fences_from_hinges(out)
 
 
+def tukey_fences(series: DataFrame, key: str = "tile", value: str = "n") -> DataFrame:
+    """Per key: m values, Tukey lower and upper hinges and the 1.5-spread fences."""
+    return histogram_fences(series.groupBy(key, value).agg(F.count(F.lit(1)).alias("count")), [key], value)
+
+
 def approx_tukey_fences(series: DataFrame, key: str = "tile", value: str = "n",
                         relative_error: float = 0.01) -> DataFrame:
     """Per key hinges and fences from a deterministic quantile sketch, for very long histories.

@@ -72,16 +72,20 @@ def busiest_cell_rows(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataF
         "ts", "tz", "lon", "lat", "minute_of_day", "weekday", "cell")
 
 
-def weekly_profile(sightings: DataFrame, grid: FineGrid = FINE_GRID) -> DataFrame:
-    """Sightings per (cell, minute_of_day, weekday), summed over all weeks; empty slots have no row."""
+def weekly_profile(sightings: DataFrame, grid: FineGrid = FINE_GRID, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sightings per (cell, minute_of_day, weekday), summed over all weeks; empty slots have no row.
+
+    With ``by``, one profile for each value of these columns.
+    """
     return (
         sightings.select(
+            *by,
             fine_cell("lon", "lat", grid).alias("cell"),
             minute_of_day("ts").alias("minute_of_day"),
             weekday_monday0("ts").alias("weekday"),
         )
         .where(F.col("cell").isNotNull())
-        .groupBy("cell", "minute_of_day", "weekday")
+        .groupBy(*by, "cell", "minute_of_day", "weekday")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

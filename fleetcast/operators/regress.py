@@ -31,11 +31,15 @@ def labelled_profile(profile: DataFrame) -> DataFrame:
     )
 
 
+def split_bucket(columns: list[str], seed: int = 42):
+    """0 to 99 from the first 8 hex digits of the md5 of '<seed>:<column>:<column>...'."""
+    text = F.concat_ws(":", F.lit(str(seed)), *(F.col(c).cast("string") for c in columns))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") % 100
+
+
 def split_side(seed: int = 42, train_percent: int = 80):
-    """'train' or 'test' from the first 8 hex digits of md5('<seed>:<minute>:<weekday>') modulo 100."""
-    text = F.concat_ws(":", F.lit(str(seed)), F.col("minute_of_day").cast("string"), F.col("weekday").cast("string"))
-    bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") % 100
-    return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
+    """'train' or 'test' from the bucket of minute and weekday."""
+    return F.when(split_bucket(["minute_of_day", "weekday"], seed) < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
 def profile_split(profile: DataFrame, seed: int = 42) -> DataFrame:

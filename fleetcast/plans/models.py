@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import TILING, tiling_struct
-from fleetcast.operators import curves, predict, prepare, regions
+from fleetcast.operators import area, curves, predict, prepare, regions
 from fleetcast.plans import tiles
 from fleetcast.session import broadcast_if_small, materialize, new_run_dir
 from fleetcast.sources import models as store
@@ -72,6 +72,18 @@ def train_named_regions(spark: SparkSession, root: str, min_snapshots: int = 100
                          "x_min", "x_max", "y_min", "y_max", "train_rmse")
 
 
+def train_area_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store one model for the whole area; predictions of the stored model for the held-out cells and hours."""
+    examples = materialize(area.area_examples(_sightings(spark, root)))
+    test = examples.where(F.col("side") == "test")
+    columns = ["cell_row", "cell_col", "weekday", "hour", "label"]
+    if examples.where(F.col("side") == "train").isEmpty():
+        return test.select(*columns, F.lit(None).cast("double").alias("prediction"))
+    path = f"{new_run_dir(spark, 'train_area_model')}/area_model"
+    area.train_area_model(examples, path)
+    return area.predict_area(test, path).select(*columns, "prediction")
+
+
 def load_latest_models(spark: SparkSession, root: str) -> DataFrame:
     """Latest stored version per model key, with its usability."""
     return store.latest_models(_models(spark, root)).select(

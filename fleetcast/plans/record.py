@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators import hindsight, quality, repair
-from fleetcast.plans import ingest, models
+from fleetcast.plans import ingest, models, profile
 from fleetcast.session import new_run_dir
 from fleetcast.sources import record, snapshots
 from fleetcast.sources.sinks import read_sightings_by_date, write_sightings_by_date
@@ -62,6 +62,8 @@ UNION ALL
 SELECT * FROM ({ingest.INGEST_DEDUP_SNAPSHOT_DOCS_SQL})
 """
 
+PROFILE_OF_RECORD_SQL = profile.WEEKLY_PROFILE_ALL_CELLS_SQL.replace("FROM sightings", f"FROM ({RECORD_SQL})")
+
 LOAD_RESULTS_SQL = f"""
 WITH u AS (SELECT batch_id, count(*) FILTER (WHERE status = 'valid') AS n_loaded, count(*) FILTER (WHERE status = 'rejected') AS n_rejected,
                   min(CASE WHEN status = 'valid' THEN f[1]::TIMESTAMP END) AS first_ts, max(CASE WHEN status = 'valid' THEN f[1]::TIMESTAMP END) AS last_ts

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.operators import prepare, regions
-from fleetcast.session import materialize
+from fleetcast.operators import prepare, regions, rolling
+from fleetcast.session import materialize, new_run_dir
 from fleetcast.sources.tables import read_table
 
 
@@ -79,6 +79,13 @@ def approx_tukey_fences(spark: SparkSession, root: str, relative_error: float =
                                        relative_error=relative_error)
 
 
+def rolling_tukey_fences(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Store a summary of each tile and day, and read the fences of every week from the summaries."""
+    path = f"{new_run_dir(spark, 'rolling_tukey_fences')}/summaries"
+    rolling.store_summaries(_sightings(spark, root), path)
+    return rolling.rolling_tukey_fences(rolling.read_summaries(spark, path), days)
+
+
 def drop_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Tile snapshot counts within their tile's fences."""
     series = materialize(regions.tile_snapshot_counts(_sightings(spark, root)))
@@ -227,6 +234,11 @@ FROM (
 
 TUKEY_FENCES_SQL = _fences_sql(TILE_SNAPSHOT_COUNTS_SQL, "tile")
 
+ROLLING_TUKEY_FENCES_SQL = _fences_sql(f"""
+SELECT c.tile, d.day, c.n
+FROM ({TILE_SNAPSHOT_COUNTS_SQL}) c JOIN (SELECT DISTINCT ts::DATE AS day FROM sightings) d ON c.ts::DATE BETWEEN d.day - 6 AND d.day
+""", "tile, day")
+
 DROP_OUTLIERS_SQL = f"""
 SELECT s.tile, s.ts, s.hour_of_day, s.n
 FROM ({TILE_SNAPSHOT_COUNTS_SQL}) s JOIN ({TUKEY_FENCES_SQL}) f USING (tile)

@@ -58,7 +58,7 @@ def load_results(spark: SparkSession, root: str) -> DataFrame:
     return loads_table(root).read(spark).drop("content")
 
 
-def _upload_contents(lines: DataFrame) -> DataFrame:
+def upload_contents(lines: DataFrame) -> DataFrame:
     """One row per upload: load_id, content. Equal contents mean equal lines at equal places.
 
     Each line's SHA-256 is cut into two numbers, which are added up, so no task has to hold a whole upload.
@@ -69,13 +69,15 @@ def _upload_contents(lines: DataFrame) -> DataFrame:
     return hashed.groupBy(F.col("batch_id").alias("load_id")).agg(F.concat_ws("-", F.count(F.lit(1)), part(1), part(16), part(31)).alias("content"))
 
 
-def _upload_rows(lines: DataFrame) -> DataFrame:
+def upload_rows(lines: DataFrame) -> DataFrame:
+    """The sightings and bad lines of uploads, one row each."""
     classified = uploads.classify_lines(lines).where(F.col("status").isin("valid", "rejected"))
     return classified.select(F.lit("upload").alias("source"), F.col("batch_id").alias("load_id"), "ts", "tz", "lon", "lat", "reason",
                              F.when(F.col("status") == "valid", SIGHTING).otherwise(REJECT).alias("kind"))
 
 
-def _document_rows(docs: DataFrame) -> DataFrame:
+def document_rows(docs: DataFrame) -> DataFrame:
+    """The sightings and rejected items of snapshot documents, one row each."""
     classified = snapshots.classify_points(docs).where(F.col("outcome") != "empty")
     return classified.select(F.lit("document").alias("source"), F.col("doc_id").alias("load_id"), "ts", "tz", "lon", "lat", "reason",
                              F.when(F.col("outcome") == "loaded", SIGHTING).otherwise(REJECT).alias("kind"))
@@ -94,7 +96,7 @@ def catch_up(root: str, lines: DataFrame, docs: DataFrame) -> None:
     docs = docs.join(known("document"), F.col("doc_id") == F.col("load_id"), "left_anti")
     no_time = F.lit(None).cast("timestamp_ntz")
     arrived = materialize(
-        _upload_contents(lines).select(F.lit("upload").alias("source"), "load_id", "content", no_time.alias("landed_at")).unionByName(
+        upload_contents(lines).select(F.lit("upload").alias("source"), "load_id", "content", no_time.alias("landed_at")).unionByName(
             docs.select(F.lit("document").alias("source"), F.col("doc_id").alias("load_id"), F.sha2("payload", 256).alias("content"), "landed_at")))
     if arrived.isEmpty():
         return
@@ -102,8 +104,8 @@ def catch_up(root: str, lines: DataFrame, docs: DataFrame) -> None:
         register.select("source", "content"), ["source", "content"], "left_anti")
     firsts = materialize(firsts.select("source", "load_id"))
     wanted = lambda source: broadcast_if_small(firsts.where(F.col("source") == source).select("load_id"))
-    rows = _upload_rows(lines.join(wanted("upload"), F.col("batch_id") == F.col("load_id"), "left_semi")).unionByName(
-        _document_rows(docs.join(wanted("document"), F.col("doc_id") == F.col("load_id"), "left_semi")))
+    rows = upload_rows(lines.join(wanted("upload"), F.col("batch_id") == F.col("load_id"), "left_semi")).unionByName(
+        document_rows(docs.join(wanted("document"), F.col("doc_id") == F.col("load_id"), "left_semi")))
     number = loads_table(root).last_number(spark) + 1
     table = rows_table(root)
     table.write(rows.withColumn("date", F.when(F.col("kind") == SIGHTING, F.to_date("ts"))), number)
