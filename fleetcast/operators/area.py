@@ -53,11 +53,13 @@ def area_examples(sightings: DataFrame, seed: int = 42) -> DataFrame:
         F.when(split_bucket(["cell_row", "cell_col", "weekday", "hour"], seed) < 80, "train").otherwise("test").alias("side"))
 
 
-def train_area_model(examples: DataFrame, path: str, trees: int = 20, max_depth: int = 12, seed: int = 42) -> None:
+def train_area_model(examples: DataFrame, path: str, trees: int = 10, max_depth: int = 10, seed: int = 42) -> None:
     """Fit a random forest on all training examples, which must not be none, and store it at ``path``."""
     forest = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, maxBins=BINS, featureSubsetStrategy="all", minInstancesPerNode=3, seed=seed)
     stages = [VectorAssembler(inputCols=INPUTS, outputCol="features"), forest]
-    Pipeline(stages=stages).fit(examples.where(F.col("side") == "train")).write().save(path)
+    # The examples are few bytes but much work, so they are dealt to all cores.
+    dealt = examples.where(F.col("side") == "train").repartition(examples.sparkSession.sparkContext.defaultParallelism, *INPUTS)
+    Pipeline(stages=stages).fit(dealt).write().save(path)
 
 
 def predict_area(places: DataFrame, path: str) -> DataFrame:

@@ -92,8 +92,9 @@ def update(root: str, lines: DataFrame, docs: DataFrame) -> None:
     # One load of each content that was never seen is read.
     firsts = materialize(arrived.groupBy(*CONTENT).agg(F.min("load_id").alias("load_id")).join(known, CONTENT, "left_anti"))
     first = lambda source: broadcast_if_small(firsts.where(F.col("source") == source).select("load_id"))
-    rows = record.upload_rows(lines.join(first("upload"), F.col("batch_id") == F.col("load_id"), "left_semi")).unionByName(
-        record.document_rows(docs.join(first("document"), F.col("doc_id") == F.col("load_id"), "left_semi")))
+    # Written once: the rules that judge a row would otherwise be evaluated for every use of its columns.
+    rows = materialize(record.upload_rows(lines.join(first("upload"), F.col("batch_id") == F.col("load_id"), "left_semi")).unionByName(
+        record.document_rows(docs.join(first("document"), F.col("doc_id") == F.col("load_id"), "left_semi"))))
     shares = weekly_profile(rows.where(F.col("kind") == record.SIGHTING), by=("source", "load_id"))
     _shares(root).write(shares.join(firsts, ["source", "load_id"]).select(*CONTENT, *SLOT, "n"), number)
 
