@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.grid import SERVICE_AREA, in_service_area
@@ -24,18 +24,22 @@ INPUTS = ["lon", "lat", "hour", "weekday"]
 BINS = 128
 
 
+def cell_index(name: str, low: float) -> Column:
+    """Row or column of the 500 m cell that a coordinate lies in, counted from the area's edge ``low``."""
+    return F.floor((F.col(name) - F.lit(low)) / F.lit(CELL_DEGREES)).cast("int")
+
+
 def area_examples(sightings: DataFrame, seed: int = 42) -> DataFrame:
     """One example per cell with any sighting and hour of the week with any snapshot.
 
     Returns cell_row, cell_col, weekday, hour, lon and lat (of the cell's centre), label (average vehicles per snapshot, 0 if there
     were none) and side ('train' or 'test').
     """
-    index = lambda name, low: F.floor((F.col(name) - F.lit(low)) / F.lit(CELL_DEGREES)).cast("int")
     inside = F.coalesce(in_service_area(), F.lit(False))
     # One scan: sightings per snapshot and cell, with those outside the area under a null cell.
     seen = materialize(sightings.select(
-        "ts", F.when(inside, index("lat", SERVICE_AREA.lat_min)).alias("cell_row"),
-        F.when(inside, index("lon", SERVICE_AREA.lon_min)).alias("cell_col")).groupBy("ts", "cell_row", "cell_col").agg(F.count(F.lit(1)).alias("n"))
+        "ts", F.when(inside, cell_index("lat", SERVICE_AREA.lat_min)).alias("cell_row"),
+        F.when(inside, cell_index("lon", SERVICE_AREA.lon_min)).alias("cell_col")).groupBy("ts", "cell_row", "cell_col").agg(F.count(F.lit(1)).alias("n"))
         .select("*", weekday_monday0("ts").alias("weekday"), F.hour("ts").alias("hour")))
     slots = seen.groupBy("weekday", "hour").agg(F.count_distinct("ts").alias("snapshots"))
     seen = seen.where(F.col("cell_row").isNotNull())

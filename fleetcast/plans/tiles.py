@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.operators import prepare, regions, rolling
+from fleetcast.operators import prepare, regions, rolling, waits
 from fleetcast.session import materialize, new_run_dir
 from fleetcast.sources.tables import read_table
 
@@ -131,6 +131,11 @@ def snapshot_gaps(spark: SparkSession, root: str, max_gap_minutes: float = 15.0)
     return regions.snapshot_gaps(_sightings(spark, root), max_gap_minutes)
 
 
+def expected_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes until a free vehicle shows up, by 500 m cell and hour of day."""
+    return waits.expected_wait(_sightings(spark, root))
+
+
 def out_of_area_sightings(spark: SparkSession, root: str) -> DataFrame:
     """Sightings outside the area, classified."""
     return regions.out_of_area_sightings(_sightings(spark, root))
@@ -295,6 +300,18 @@ FROM (SELECT lag(ts) OVER (ORDER BY ts) AS gap_start, ts AS gap_end FROM (SELECT
 WHERE gap_start IS NOT NULL AND epoch(gap_end - gap_start) > 900
 """
 
+EXPECTED_WAIT_SQL = f"""
+WITH snapshots AS (SELECT DISTINCT ts FROM sightings),
+seen AS (SELECT DISTINCT ts, floor((lat - 1.23348e0) / 0.0045e0)::INT AS cell_row, floor((lon - 103.61323e0) / 0.0045e0)::INT AS cell_col, ts AS present
+         FROM sightings WHERE {_IN_AREA}),
+waits AS (SELECT cell_row, cell_col, hour(ts)::INT AS hour, epoch(min(present) OVER (
+            PARTITION BY cell_row, cell_col ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) - ts) / 60 AS wait
+          FROM (SELECT DISTINCT cell_row, cell_col FROM seen) CROSS JOIN snapshots LEFT JOIN seen USING (ts, cell_row, cell_col))
+SELECT cell_row, cell_col, hour, count(*) AS n_snapshots, count(*) FILTER (wait = 0) AS n_now, count(*) FILTER (wait IS NULL) AS n_unknown,
+       avg(wait) AS mean_wait, max(wait) AS longest_wait
+FROM waits GROUP BY ALL
+"""
+
 OUT_OF_AREA_SIGHTINGS_SQL = f"""
 SELECT ts, lon, lat,
        CASE WHEN lon = 0 AND lat = 0 THEN 'zero'
