@@ -127,6 +127,27 @@ def test_line_that_only_a_later_one_resembles_stays(spark):
     assert (got[3].n_lines, got[3].removed, got[4].n_lines, got[4].n_links) == (0, [], 0, 0)
 
 
+def test_links_between_all_similar_lines_are_counted(spark):
+    """Made-up lines: edited copies of one line, of which some are too different from each other."""
+    draw = random.Random(7)
+    words = [f"w{k}" for k in range(30)]
+    copies = [" ".join(f"x{draw.randrange(10**6)}" if k in changed else w for k, w in enumerate(words))
+              for changed in (draw.sample(range(30), draw.randint(1, 3)) for _ in range(40))]
+    sets = [set(c.split()) for c in copies]
+    expected = {a: sum(sets[a] != b and _jaccard(sets[a], b) >= 0.8 for b in sets) for a in range(len(sets))}
+    assert len(set(expected.values())) > 1
+    got = lines.repeated_lines(spark.createDataFrame(enumerate(copies), "doc_id bigint, text string"))
+    assert {r.doc_id: r.n_links for r in got.collect()} == expected
+
+
+def test_different_lines_at_one_place_keep_their_own_words(spark):
+    """Made-up texts: two under one doc_id, each with a later line that resembles it."""
+    texts = [" ".join(f"{c}{k}" for k in range(20)) for c in "ab"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0] + " x"), (3, texts[1] + " x")]
+    got = {r.doc_id: r for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert (got[1].removed, got[2].removed, got[3].removed) == ([], [0], [0]) and got[1].n_links == 2
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     kept = lines.drop_repeated_lines(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
