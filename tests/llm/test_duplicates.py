@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetcast.llm import fingerprints, lines, near_duplicates
+from fleetcast.llm import fingerprints, lines, near_duplicates, nearest
 
 
 def _shingles(text):
@@ -185,3 +185,11 @@ def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     prints = {r.doc_id: r.fingerprint for r in got}
     assert len(got) == 11 and prints[0] == prints[1] == prints[2] == "" and prints[4] == prints[5] != prints[6]
     assert fingerprints.edited_fingerprints(no_docs).count() == 0
+
+
+def test_search_does_not_broadcast_its_blocks(spark):
+    """Made-up vectors; the copies of the queries for every block would all pass through one process."""
+    vectors = spark.range(50).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = nearest.top_k(vectors, vectors.filter("vec_id < 3"), 2)
+    assert [(r.query_id, r.vec_id) for r in found.orderBy("query_id", "rank").collect()] == [(0, 1), (0, 2), (1, 49), (1, 48), (2, 49), (2, 48)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
