@@ -57,6 +57,24 @@ def test_classification_of_documents(spark):
     assert {r.doc_id for r in classified.select("doc_id").distinct().collect()} == {i for i, _ in DOCS}
 
 
+def test_filter_on_places_does_not_parse_points_again(spark):
+    kept = snapshots.loaded_sightings(snapshots.classify_points(_docs(spark))).where("lon > 103 AND lat < 2 AND lon + lat < 105")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructsToJsonEvaluator") == 1
+    assert kept.count() == 2
+
+
+def test_documents_of_one_file_are_dealt_to_several_tasks(spark):
+    # Made up for the test: documents of about 40 kB with random places, so that they fill several tasks.
+    place = "concat('[', 103 + rand(1), ',', 1 + rand(2), ']')"
+    payload = (f"""concat('{{"features":[{{"properties":{{"timestamp":"2016-06-21T19:14:50+08:00"}},"geometry":{{"coordinates":[',"""
+               f""" array_join(transform(sequence(1, 1000), x -> {place}), ','), ']}}}}]}}')""")
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "'made-up.json' AS file_name", "timestamp_ntz'2025-04-03 12:00:00' AS landed_at",
+                                                f"{payload} AS payload")
+    rows = snapshots.loaded_sightings(snapshots.classify_points(docs)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) > 1 and sum(r["count"] for r in rows) == 200_000
+
+
 def test_flatten_keeps_duplicates_and_ignores_third_number(spark):
     flat = snapshots.flatten_snapshots(_docs(spark)).where(F.col("doc_id") == 1).orderBy("point_index").collect()
     assert [(r.point_index, r.lon, r.lat) for r in flat] == [(0, 103.6, 1.2), (1, 103.6, 1.2), (2, 104.0, 1.0)]
