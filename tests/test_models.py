@@ -205,6 +205,13 @@ def test_fit_beats_mean_on_planted_curves(spark):
         assert np.mean((ys - fitted) ** 2) < 0.5 * np.var(ys)
 
 
+def test_fits_of_small_groups_are_spread_over_tasks(spark):
+    rows = spark.range(160).selectExpr("CAST(id % 16 AS int) AS tile", "id / 160 AS x", "id % 7 / 7 AS y")
+    bounded = rows.join(rows.groupBy("tile").agg(F.max("y").alias("top")).hint("merge"), "tile")
+    fits = curves.fit_curves(bounded, "tile", max_steps=1)
+    assert fits.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_evaluate_network_matches_numpy(spark):
     rng = np.random.default_rng(7)
     w = {1: rng.standard_normal(251).tolist(), 2: rng.standard_normal(251).tolist()}
