@@ -26,12 +26,13 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     six characters; lon and lat are plain decimals (optional sign and
     fraction, no exponent, quotes or spaces, not NaN). Values are taken as
     written. Each rule is one boolean column of its own projection, so a
-    filter on ``status`` pushed below them evaluates every rule once.
+    filter on ``status`` pushed below them evaluates every rule once. No filter is pushed
+    below the fields, which come from a generator, so each line is split once.
     """
-    text = strip_carriage_return(F.col(line))
-    fields = F.split(text, ",", -1)
-    parts = lines.withColumns({
-        "__empty": text == "",
+    fields = F.col("__fields")
+    split = lines.select("*", F.explode_outer(F.array(F.split(strip_carriage_return(F.col(line)), ",", -1))).alias("__fields"))
+    parts = split.withColumns({
+        "__empty": (F.size(fields) == 1) & (F.get(fields, 0) == ""),
         "__n": F.size(fields),
         "__ts_t": F.get(fields, 0), "__tz_t": F.get(fields, 1),
         "__lon_t": F.get(fields, 2), "__lat_t": F.get(fields, 3),
@@ -64,7 +65,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             "lon": F.when(valid, F.col("__lon_t").cast("double")),
             "lat": F.when(valid, F.col("__lat_t").cast("double")),
         })
-        .drop("__empty", "__n", "__ts_t", "__tz_t", "__lon_t", "__lat_t", "__ts_fmt", "__ts_v", "__tz_len",
+        .drop("__fields", "__empty", "__n", "__ts_t", "__tz_t", "__lon_t", "__lat_t", "__ts_fmt", "__ts_v", "__tz_len",
               "__lon_ok", "__lat_ok", "__reason")
     )
 

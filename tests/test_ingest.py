@@ -64,6 +64,13 @@ def test_filter_on_places_does_not_parse_points_again(spark):
     assert kept.count() == 2
 
 
+def test_filter_on_status_does_not_split_lines_again(spark):
+    lines = spark.createDataFrame([("2016-06-21 19:14:50,+08:00,103.7,1.3\r",), ("\r",), ("x",), ("",)], "line string")
+    kept = uploads.classify_lines(lines).where(F.col("status").isin("valid", "rejected"))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert sorted(r.status for r in kept.collect()) == ["rejected", "valid"]
+
+
 def test_documents_of_one_file_are_dealt_to_several_tasks(spark):
     # Made up for the test: documents of about 40 kB with random places, so that they fill several tasks.
     place = "concat('[', 103 + rand(1), ',', 1 + rand(2), ']')"
