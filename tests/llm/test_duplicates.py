@@ -140,6 +140,16 @@ def test_links_between_all_similar_lines_are_counted(spark):
     assert {r.doc_id: r.n_links for r in got.collect()} == expected
 
 
+def test_lines_that_share_one_rare_word_are_not_compared(spark):
+    """Made-up long lines that have hardly a word in common, and an edited copy of one."""
+    draw = random.Random(8)
+    texts = [[f"w{draw.randrange(40_000)}" for _ in range(200)] for _ in range(60)]
+    texts.append(texts[0][:-2] + ["other", "words"])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    same = F.array_repeat(F.lit(0).cast("bigint"), lines.CELLS)
+    assert lines._candidates(lines.word_sets(docs, same)).count() == 1
+
+
 def test_different_lines_at_one_place_keep_their_own_words(spark):
     """Made-up texts: two under one doc_id, each with a later line that resembles it."""
     texts = [" ".join(f"{c}{k}" for k in range(20)) for c in "ab"]
