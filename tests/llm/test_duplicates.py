@@ -140,6 +140,25 @@ def test_links_between_all_similar_lines_are_counted(spark):
     assert {r.doc_id: r.n_links for r in got.collect()} == expected
 
 
+def test_links_of_edited_copies_are_counted_without_listing_them(spark, monkeypatch):
+    """Made-up lines: a repeated one, and copies with one or two other words, which all resemble each other."""
+    draw = random.Random(9)
+    words = [f"w{k}" for k in range(60)]
+    copies = [words, words]
+    for k in range(150):
+        changed = draw.sample(range(60), 1 + k % 2)
+        copies.append([f"x{k}-{i}" if i in changed else w for i, w in enumerate(words)])
+    compared = []
+    find = lines._candidates
+    monkeypatch.setattr(lines, "_candidates", lambda *sets: compared.append(find(*sets)) or compared[-1])
+    docs = spark.createDataFrame([(k, " ".join(c)) for k, c in enumerate(copies)], "doc_id bigint, text string")
+    got = lines.repeated_lines(docs).collect()
+    assert {r.n_links for r in got} == {150} and len({r.class_ids[0] for r in got}) == 1
+    assert {r.doc_id for r in got if not r.removed} == {0}
+    # All pairs would be 11,325.
+    assert compared[0].count() < 1_000
+
+
 def test_lines_that_share_one_rare_word_are_not_compared(spark):
     """Made-up long lines that have hardly a word in common, and an edited copy of one."""
     draw = random.Random(8)
