Token counts: find a word's vocabulary entries in one search (op4_document_token_counts)

Symptom: Counting tokens took far more CPU than reading the texts, most of all for rare words and text without spaces.
Evidence: Nearly all of the time went to looking up every part of each new word in the vocabulary, up to 128 parts for each byte.
Fix: An Aho-Corasick automaton of the vocabulary lists the entries in a word in one pass; the steps over prefixes are as before.
Effect: at 0.6 GB of input CPU 785 -> 610 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6287 -> 4502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 146 -> 109 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 280 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -69,7 +70,6 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         self.ids = {bytes(letters[c] for c in token): number
                     for token, number in stored["model"]["vocab"].items() if token not in self.special}
-        self.longest = max(map(len, self.ids))
         self.letters = {b: letter for letter, b in letters.items()}
         self.model = Tokenizer.from_file(path).model
         self.encoding = tiktoken.Encoding("shared", pat_str=SPLIT, mergeable_ranks=self.ids, special_tokens=self.special)
@@ -95,14 +95,19 @@ class PrefixCounter:
     Within one word, the encoding of a prefix ends in one token, and what precedes that
     token is the encoding of a shorter prefix. Going through the prefixes in order, the
     last token is the vocabulary entry that ends there and that BPE keeps apart from the
-    last token before it. Words are encoded independently, so their counts add up, and the steps from
-    one prefix to the next are remembered by word as signed bytes.
+    last token before it. One pass over the word finds all entries in it, however long it is.
+    Words are encoded independently, so their counts add up, and the steps from one prefix to
+    the next are remembered by word as signed bytes.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.steps: dict[str, bytes] = {}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
+        self.entries = ahocorasick.Automaton()
+        for token in vocabulary.ids:
+            self.entries.add_word(token.decode("latin-1"), token)
+        self.entries.make_automaton()
         # White space of two or more characters goes with the word after it: a prefix that
         # ends inside it is split differently from the whole text.
         word = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
@@ -127,22 +132,21 @@ class PrefixCounter:
 
     def _word_counts(self, word: str) -> list[int]:
         """Token counts of the prefixes of one word."""
-        data, ids, known = word.encode(), self.vocabulary.ids, self.apart.get
-        longest = self.vocabulary.longest
-        last, counts = [b""], [0]
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = data[start:end]
-                if token not in ids:
+        data, known = word.encode(), self.apart.get
+        last, counts, done = [b""], [0], 0
+        # Entries come in the order of their ends, and of equal ends the longest first.
+        for place, token in self.entries.iter(data.decode("latin-1")):
+            if place < done:  # the prefix has its last token already
+                continue
+            start = place + 1 - len(token)
+            if start:
+                left = last[start]
+                apart = known((left, token))
+                if not (self._kept_apart(left, token) if apart is None else apart):
                     continue
-                if start:
-                    left = last[start]
-                    apart = known((left, token))
-                    if not (self._kept_apart(left, token) if apart is None else apart):
-                        continue
-                last.append(token)
-                counts.append(counts[start] + 1)
-                break
+            last.append(token)
+            counts.append(counts[start] + 1)
+            done = place + 1
         if len(data) == len(word):
             return counts[1:]
         ends = accumulate(len(c.encode()) for c in word)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import random
 import zlib
 
@@ -25,6 +26,27 @@ def test_every_prefix_counts_as_the_tokenizer_does():
         assert tokens.longest_prefix_within(steps, 3) == max(n for n, count in enumerate(expected) if count <= 3)
 
 
+def test_long_words_are_searched_once():
+    """Entries of made-up words without spaces come from one search, not from a lookup for every part of the word."""
+    path, draw = tokens.tokenizer_path(), random.Random(6)
+    counter, tokenizer = tokens.PrefixCounter(tokens.vocabulary(path)), Tokenizer.from_file(path)
+    looked_up = []
+
+    class Watched(dict):
+        def __contains__(self, token):
+            looked_up.append(token)
+            return super().__contains__(token)
+
+    counter.vocabulary = copy.copy(counter.vocabulary)
+    counter.vocabulary.ids = Watched(counter.vocabulary.ids)
+    for letters in ("的一是不了人我在有他这中大来上国", "etaoinshrdlu", "ааоеинтсрв", "=-_*"):
+        word = "".join(draw.choices(letters, k=300))
+        steps = counter.prefix_steps(word)
+        for n in range(0, 301, 7):
+            assert tokens.tokens_up_to(steps, n) == len(tokenizer.encode(word[:n], add_special_tokens=False).ids)
+        assert len(looked_up) <= len(word.encode())
+
+
 def test_counts_of_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: r.n_tokens for r in tokens.prefix_token_counts(odd_docs).collect()}
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
