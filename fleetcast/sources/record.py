@@ -121,7 +121,11 @@ def catch_up(root: str, lines: DataFrame, docs: DataFrame) -> None:
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Rewrite the days that got new loads into few files, and the register with them. No row changes."""
+    """Rewrite the days that got new loads into few files, and the register with them. No row changes.
+
+    Older rows are left in their files while they far outweigh the new ones.
+    """
     steps = loads_table(root).steps(spark)
-    rows_table(root).fold(spark, steps=steps)
-    loads_table(root).fold(spark)
+    kind = rows_table(root).kind_of_fold(spark, steps)
+    rows_table(root).fold(spark, steps=steps, kind=kind)
+    loads_table(root).fold(spark, kind=kind)

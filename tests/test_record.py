@@ -96,6 +96,29 @@ def test_compaction_keeps_rows_and_register(spark, monkeypatch):
     assert record.sightings(spark, root).count() == 14 and record.load_results(spark, root).count() == 6
 
 
+def test_few_late_rows_do_not_rewrite_a_large_day(spark):
+    """A large day stays in its file until as much as half of it came in later; it is never in more than two files."""
+    root = new_run_dir(spark, "test_late_rows")
+    no_lines = spark.createDataFrame([], "line_id bigint, batch_id bigint, line_no int, line string")
+    history = spark.range(0, 5000, 1, 1).selectExpr("TIMESTAMP_NTZ'2016-06-21 08:00:00' AS ts", "'Z' AS tz", "rand(1) AS lon", "rand(2) AS lat")
+    record.start(history, root)
+    first, = record.sightings(spark, root).inputFiles()
+    points = ", ".join(f"[{k / 7}, {k / 11}]" for k in range(5000))
+    docs = [(k, f"{k}.json", LANDED, '{"features": [%s]}' % GOOD.replace("103.6", str(100 + k))) for k in range(4)]
+    docs.append((4, "4.json", LANDED, '{"features": [%s]}' % GOOD.replace("[103.6, 1.2], [103.7, 1.3]", points)))
+    for k, doc in enumerate(docs):
+        record.catch_up(root, no_lines, spark.createDataFrame([doc], DOCS))
+        before = _bag(record.sightings(spark, root))
+        for _ in range(2):
+            record.compact(spark, root)
+            files = record.sightings(spark, root).inputFiles()
+            assert (len(files) == 2 and first in files) if k < 4 else (len(files) == 1 and first not in files)
+        assert_same_bag(_bag(record.sightings(spark, root)), before, label=f"compaction {k}")
+        record.catch_up(root, no_lines, spark.createDataFrame(docs[: k + 1], DOCS))
+        assert record.sightings(spark, root).count() == len(before) == 5000 + 2 * min(k + 1, 4) + 5000 * (k == 4)
+        assert record.load_results(spark, root).count() == k + 1
+
+
 def test_stream_loads_each_document_once(spark):
     run = new_run_dir(spark, "test_record_stream")
     record.start(spark.createDataFrame([], "ts timestamp_ntz, tz string, lon double, lat double"), f"{run}/record")
